@@ -121,6 +121,19 @@ def interact(*parts: Column, sep: str = "_") -> Column:
     return F.concat_ws(sep, *[F.coalesce(p, F.lit(MISSING_TEXT)) for p in parts])
 
 
+def auto_text(col: Column | str) -> Column:
+    """Text of a value of unknown type: numbers as in ``num_text``, other text unchanged."""
+    c = _c(col)
+    d = c.try_cast("double")
+    whole = d.isNotNull() & (d == F.floor(d)) & d.between(-9.2e18, 9.2e18)
+    return F.when(whole, d.cast("bigint").cast("string")).otherwise(c.cast("string"))
+
+
+def interact_columns(*cols: Column) -> Column:
+    """Column operator: cross any columns into one ``_``-joined key (missing parts read ``nan``)."""
+    return interact(*[auto_text(c) for c in cols])
+
+
 # ---------------------------------------------------------------- text parsing
 def device_parts(info: Column | str) -> tuple[Column, Column]:
     """Device name and version: ``:`` reads as ``/``; text before and between the first two ``/``."""

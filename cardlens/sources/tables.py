@@ -104,6 +104,8 @@ def transactions(
     identity rows without a transaction are dropped.  Test rows carry a NULL
     label.
     """
+    if columns is None:
+        columns = read_table(spark, base_dir, TRAIN_TRANSACTION).columns
     parts = [period_transactions(spark, base_dir, s, columns, identity_columns) for s, _, _ in PERIODS]
     return parts[0].unionByName(parts[1])
 
