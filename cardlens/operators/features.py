@@ -80,10 +80,10 @@ class GroupStat(FrameOp):
 
 @dataclass(frozen=True)
 class TargetMean(FrameOp):
-    """Mean ``target`` per value over the rows selected by ``fit`` (own label included)."""
+    """Mean ``target`` per value over the rows selected by the SQL predicate ``fit`` (own label included)."""
 
     target: str = "isFraud"
-    fit: Column | None = None
+    fit: str | None = None
     arity: int = 1
 
 
@@ -212,7 +212,7 @@ class FeatureRun:
             self.pending.append(_Pending("agg", col, F.count(F.lit(1)), None, out))
         elif isinstance(op, TargetMean):
             col = self._materialise(inputs[0], deps)
-            fit = op.fit if op.fit is not None else F.lit(True)
+            fit = F.expr(op.fit) if op.fit is not None else F.lit(True)
             self.pending.append(_Pending("agg", col, F.avg(F.when(fit, F.col(op.target).cast("double"))), None, out))
         elif isinstance(op, GroupStat):
             value, by = inputs

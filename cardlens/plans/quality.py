@@ -123,11 +123,12 @@ COLUMN_PROFILE_SQL = f"""
 WITH m AS ({_MERGED_SQL}),
 mv AS (SELECT COLUMNS(*)::VARCHAR FROM m),
 u AS (UNPIVOT mv ON COLUMNS(*) INTO NAME column_name VALUE v),
-s AS (SELECT column_name, count(DISTINCT v) AS n_distinct, count(v) AS n_non_null,
-             (SELECT count(*) FROM m) - count(v) AS n_null, (SELECT count(*) FROM m) AS n_total
-      FROM u GROUP BY column_name)
-SELECT column_name, data_type, n_distinct, n_non_null, n_null, n_total, n_non_null / n_total AS non_null_ratio
-FROM s JOIN ({_TYPES_SQL}) USING (column_name)
+s AS (SELECT column_name, count(DISTINCT v) AS n_distinct, count(v) AS n_non_null FROM u GROUP BY column_name),
+n AS (SELECT count(*) AS total FROM m)
+SELECT t.column_name, t.data_type, coalesce(s.n_distinct, 0) AS n_distinct, coalesce(s.n_non_null, 0) AS n_non_null,
+       n.total - coalesce(s.n_non_null, 0) AS n_null, n.total AS n_total,
+       coalesce(s.n_non_null, 0) / n.total AS non_null_ratio
+FROM ({_TYPES_SQL}) t CROSS JOIN n LEFT JOIN s USING (column_name)
 """
 TOP_VALUES_SQL = f"""
 WITH m AS ({_MERGED_SQL}),
