@@ -26,6 +26,8 @@ from functools import cmp_to_key
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.session import cut_lineage
+
 _BUCKET = "_bucket"
 _SAMPLE_PER_BUCKET = 30
 
@@ -87,6 +89,10 @@ def running_total(
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input (distinct values with counts) is read by the sampling jobs and
+    # by both branches below: materialise it once instead of recomputing it
+    # from the raw rows three times.
+    df = cut_lineage(df)
     w_col = F.lit(1).cast("bigint") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     order_cols = [F.col(c) for c in order_by]
     part_cols = [F.col(c) for c in partition_by]
