@@ -286,3 +286,69 @@ SELECT file_name, CAST(n_rows AS BIGINT) AS n_rows, (SELECT count(*) FROM t) - n
        ((SELECT count(*) FROM t) - n_in = 0 AND n_ids - n_in = 0 AND n_repeated = 0 AND n_invalid = 0) AS valid
 FROM f
 """
+
+
+# ----------------------------------------------------------------- blended score files
+SCORE_WEIGHT_POSITIONS = (0, 1, 3, 7, 26)
+PAIR_BAND = (0.92, 0.97)
+LOG_LINEAR_WEIGHTS = (0.3, 0.2, 0.5)
+
+
+def geometric_blend(
+    spark: SparkSession,
+    base_dir: str,
+    k: int = DIVERSE_K,
+    band: tuple[float, float] = PAIR_BAND,
+    positions: tuple[int, ...] = SCORE_WEIGHT_POSITIONS,
+) -> DataFrame:
+    """One blended score per transaction from three blends combined log-linearly.
+
+    1. geometric mean of the k least-correlated files;
+    2. pair blend: the m file pairs with ``band[0] <= r <= band[1]`` by ascending
+       r, pair n weighted (m - n) / m, each pair the mean log of its two files;
+    3. score-weighted mean of the files at the given rank positions.
+    The three are combined as exp(0.3 ln b1 + 0.2 ln b2 + 0.5 ln b3).  A missing
+    or non-positive input gives NULL.
+    """
+    preds, ranked, r = _correlation_on_driver(spark, base_dir)
+    files = [name for _, name, _ in ranked]
+    scores = [s for _, _, s in ranked]
+    kk = len(files)
+    if max(positions) >= kk:
+        raise ValueError(f"positions {positions} need at least {max(positions) + 1} score files, found {kk}")
+    mean_r = np.nanmean(np.where(np.isnan(r), np.nan, r), axis=1)
+    diverse = sorted(range(kk), key=lambda i: (mean_r[i], i))[:k]
+    pairs = sorted(
+        ((r[i, j], i, j) for i in range(kk) for j in range(i + 1, kk) if band[0] <= r[i, j] <= band[1]),
+    )
+    if not pairs:
+        raise ValueError(f"no pair of score files has a correlation in {band}")
+    m = len(pairs)
+    pair_w = np.zeros(kk)
+    for n, (_, i, j) in enumerate(pairs):
+        w = (m - n) / m
+        pair_w[i] += w / 2
+        pair_w[j] += w / 2
+    cols = [f"m{i}" for i in range(kk)]
+    matrix = B.score_matrix(preds, files)
+    b1 = B.geometric_mean([cols[i] for i in diverse])
+    used = [i for i in range(kk) if pair_w[i] > 0]
+    b2 = B.weighted_log_blend([cols[i] for i in used], [pair_w[i] for i in used])
+    b3 = B.weighted_mean([cols[i] for i in positions], [scores[i] for i in positions])
+    blend = B.weighted_log_blend(["_b1", "_b2", "_b3"], LOG_LINEAR_WEIGHTS)
+    staged = matrix.select(KEY, b1.alias("_b1"), b2.alias("_b2"), b3.alias("_b3"))
+    return staged.select(KEY, blend.alias(LABEL))
+
+
+def optimal_blend(spark: SparkSession, base_dir: str, keep: int = PRUNE_KEEP) -> DataFrame:
+    """The kept score files, centred and projected on the optimal weights, then min-max scaled."""
+    weights = optimal_weights(spark, base_dir, keep).collect()
+    preds = _predictions(spark, base_dir)
+    files = [w["file_name"] for w in weights]
+    cols = [f"m{i}" for i in range(len(files))]
+    matrix = B.score_matrix(preds, files)
+    means = matrix.agg(*[F.avg(c).alias(f"_mu{i}") for i, c in enumerate(cols)])
+    centred = matrix.crossJoin(F.broadcast(means))
+    terms = [(F.col(c) - F.col(f"_mu{i}")) * F.lit(float(w["weight"])) for i, (c, w) in enumerate(zip(cols, weights))]
+    raw = centred.select(KEY, sum(terms[1:], terms[0]).alias("_raw"))
+    return B.min_max_scale(raw, "_raw", LABEL).select(KEY, LABEL)
