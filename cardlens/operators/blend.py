@@ -161,7 +161,8 @@ def prune_order(r: np.ndarray, keep: int) -> list[int | None]:
             for j in alive:
                 if j <= i or np.isnan(r[i, j]):
                     continue
-                cand = (-r[i, j], i, j)
+                # Correlations equal up to summation order count as ties.
+                cand = (-round(float(r[i, j]), 12), i, j)
                 if best is None or cand < best:
                     best = cand
         if best is None:

@@ -142,7 +142,8 @@ def least_correlated_models(spark: SparkSession, base_dir: str, k: int = DIVERSE
     """The k score files with the lowest mean correlation to all files (themselves included)."""
     pairs = _pair_table(spark, base_dir, "r")
     means = pairs.groupBy("a", "file_a").agg(F.avg("r").alias("mean_r"))
-    order = Window.orderBy(F.col("mean_r").asc_nulls_last(), F.col("a").asc())
+    # Means equal up to summation order (a renamed copy of a file) count as ties.
+    order = Window.orderBy(F.round("mean_r", 12).asc_nulls_last(), F.col("a").asc())
     ranked = means.select((F.row_number().over(order)).cast("int").alias("rank_low"), F.col("file_a").alias(FILE), "mean_r")
     return ranked.where(F.col("rank_low") <= k)
 
@@ -152,7 +153,7 @@ WITH c AS ({PREDICTION_CORRELATION_SQL}),
 r AS ({RANKING_SQL}),
 m AS (SELECT file_a AS file_name, avg(r) AS mean_r FROM c GROUP BY file_a)
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY mean_r ASC NULLS LAST, position ASC) AS INTEGER) AS rank_low,
+  SELECT CAST(row_number() OVER (ORDER BY round(mean_r, 12) ASC NULLS LAST, position ASC) AS INTEGER) AS rank_low,
          file_name, mean_r
   FROM m JOIN r USING (file_name)) WHERE rank_low <= {DIVERSE_K}
 """
@@ -316,7 +317,7 @@ def geometric_blend(
     kk = len(files)
     if max(positions) >= kk:
         raise ValueError(f"positions {positions} need at least {max(positions) + 1} score files, found {kk}")
-    mean_r = np.nanmean(np.where(np.isnan(r), np.nan, r), axis=1)
+    mean_r = np.round(np.nanmean(r, axis=1), 12)
     diverse = sorted(range(kk), key=lambda i: (mean_r[i], i))[:k]
     pairs = sorted(
         ((r[i, j], i, j) for i in range(kk) for j in range(i + 1, kk) if band[0] <= r[i, j] <= band[1]),
