@@ -144,3 +144,49 @@ r AS (SELECT *, row_number() OVER (PARTITION BY column_name
       FROM typed)
 SELECT column_name, CAST(rank AS INTEGER) AS rank, value_text, value_num, n_rows FROM r WHERE rank <= 5
 """
+
+
+def _numeric_columns(table: str) -> list[tuple[str, str]]:
+    """Numeric columns of the raw tables with their Spark type names, in table order."""
+    if table.endswith("transaction"):
+        head = [("TransactionID", "bigint")] + ([("isFraud", "bigint")] if table.startswith("train") else [])
+        cols = head + [("TransactionDT", "bigint"), ("TransactionAmt", "double"), ("card1", "bigint")]
+        cols += [(c, "double") for c in ("card2", "card3", "card5", "addr1", "addr2", "dist1", "dist2")]
+        cols += [(f"C{i}", "double") for i in range(1, 15)] + [(f"D{i}", "double") for i in range(1, 16)]
+        return cols + [(f"V{i}", "double") for i in range(1, 340)]
+    ids = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14, 17, 18, 19, 20, 21, 22, 24, 25, 26, 32]
+    return [("TransactionID", "bigint")] + [(f"id_{i:02d}", "double") for i in ids]
+
+
+def _type_narrowing_sql() -> str:
+    parts = []
+    for t in KEYED_TABLES:
+        cols = _numeric_columns(t)
+        casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c, _ in cols)
+        names = ", ".join(c for c, _ in cols)
+        types = ", ".join(f"('{c}', '{ty}', {i})" for i, (c, ty) in enumerate(cols))
+        parts.append(f"""
+SELECT '{t}' AS table_name, c.name AS column_name, c.type AS source_type, s.lo AS min_value, s.hi AS max_value,
+       CASE WHEN c.type = 'double' THEN (CASE WHEN coalesce(s.lossy, 0) = 0 THEN 'float' ELSE 'double' END)
+            WHEN s.lo IS NULL OR (s.lo >= -128 AND s.hi <= 127) THEN 'tinyint'
+            WHEN s.lo >= -32768 AND s.hi <= 32767 THEN 'smallint'
+            WHEN s.lo >= -2147483648 AND s.hi <= 2147483647 THEN 'int' ELSE 'bigint' END AS narrowed_type,
+       n.rows * 8 AS bytes_before, c.i AS ord
+FROM (VALUES {types}) c(name, type, i)
+CROSS JOIN (SELECT count(*) AS rows FROM {t}) n
+LEFT JOIN (
+  SELECT column_name, min(v) AS lo, max(v) AS hi,
+         count(*) FILTER (WHERE abs(CAST(CAST(v AS FLOAT) AS DOUBLE) - v) > 1e-6 * abs(v)) AS lossy
+  FROM (UNPIVOT (SELECT {casts} FROM {t}) ON {names} INTO NAME column_name VALUE v) GROUP BY column_name
+) s ON s.column_name = c.name""")
+    union = " UNION ALL ".join(parts)
+    return f"""
+WITH p AS ({union})
+SELECT table_name, column_name, source_type, min_value, max_value, narrowed_type, CAST(bytes_before AS BIGINT) AS bytes_before,
+       CAST(bytes_before / 8 * CASE narrowed_type WHEN 'tinyint' THEN 1 WHEN 'smallint' THEN 2 WHEN 'int' THEN 4
+                                                  WHEN 'float' THEN 4 ELSE 8 END AS BIGINT) AS bytes_after
+FROM p
+"""
+
+
+TYPE_NARROWING_SQL = _type_narrowing_sql()
