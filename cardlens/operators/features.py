@@ -153,6 +153,10 @@ class FeatureRun:
     _ids: itertools.count = field(default_factory=itertools.count)
     _made: dict = field(default_factory=dict)
     layer: dict = field(default_factory=dict)
+    # Columns later steps may still read (None: unknown, keep everything) and
+    # columns always kept; the rest is dropped before materialising a batch.
+    future: set | None = None
+    keep_always: tuple = ()
     batches: int = 0
 
     def __post_init__(self):
@@ -261,6 +265,9 @@ class FeatureRun:
             work = work.withColumns(outer)
         self.pending, self.pending_cols, self.deferred = [], set(), []
         self.batches += 1
+        if self.future is not None:
+            needed = set(self.future) | {self.key, *self.keep_always}
+            work = work.select(*[c for c in work.columns if c.startswith("__") or c in needed])
         if self.cut:
             work = cut_lineage(work)
         self.work = work
@@ -338,7 +345,9 @@ class FeatureRun:
 
 def build_features(df: DataFrame, specs: Sequence[Feature], key: str, extra: Sequence[str] = (), cut: bool = True) -> DataFrame:
     """Apply ``specs`` in order to ``df``; returns ``key``, ``extra`` columns and the declared outputs."""
-    run = FeatureRun(df, key, cut=cut)
-    for spec in specs:
+    run = FeatureRun(df, key, cut=cut, keep_always=tuple(extra))
+    for i, spec in enumerate(specs):
+        run.future = {name for later in specs[i:] for name in later.sources()}
         run.apply(spec)
+    run.future = set()
     return run.result(extra)
