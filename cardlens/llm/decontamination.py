@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.broadcasts import broadcast_if_few
 from cardlens.session import cut_lineage
 
 WINDOW_WORDS = 5
@@ -62,11 +63,6 @@ def _values(rows: DataFrame, id_col: str) -> DataFrame:
     return words.where(_placeholder(F.col("value")).isin(NUMBER, NAME))
 
 
-def _small(rows: DataFrame, most: int) -> DataFrame:
-    """Offer ``rows`` for a broadcast if they are few; a larger table is joined by shuffling."""
-    return F.broadcast(rows) if rows.count() <= most else rows
-
-
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
@@ -86,11 +82,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     totals = wanted.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
 
-    distinct_windows = _small(cut_lineage(wanted.select("window").distinct()), BROADCAST_WINDOWS)
+    distinct_windows = broadcast_if_few(cut_lineage(wanted.select("window").distinct()), BROADCAST_WINDOWS)
     met = cut_lineage(_windows(docs, "doc_id").join(distinct_windows, "window", "left_semi"))
     matches = met.join(wanted, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 
-    suspects = _small(cut_lineage(met.select("doc_id").distinct()), BROADCAST_DOCS)
+    suspects = broadcast_if_few(cut_lineage(met.select("doc_id").distinct()), BROADCAST_DOCS)
     theirs = _values(docs.join(suspects, "doc_id", "left_semi"), "doc_id").distinct()
     ours = _values(items, "item_id").distinct()
     alignments = matches.select("doc_id", "item_id", "shift").distinct()
@@ -135,5 +131,5 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
     found = find_benchmark_items(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    dropped = _small(cut_lineage(found.select("doc_id").distinct()), BROADCAST_DOCS)
+    dropped = broadcast_if_few(cut_lineage(found.select("doc_id").distinct()), BROADCAST_DOCS)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

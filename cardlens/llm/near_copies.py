@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.broadcasts import broadcast_if_few
 from cardlens.llm.components import connected_components
 from cardlens.llm.word_hashes import BETWEEN_SPACES, mixed, shingle_hashes, text_chunks, word_hashes
 from cardlens.session import cut_lineage
@@ -108,7 +109,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Keep the pairs (a, b) whose full shingle sets are similar enough."""
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    wanted = broadcast_if_few(ids, BROADCAST_IDS)
     sets = cut_lineage(
         texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>")
     )
@@ -215,5 +216,6 @@ def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_copies(docs).where("not kept").select("doc_id").distinct()
+    dropped = cut_lineage(near_copies(docs).where("not kept").select("doc_id").distinct())
+    dropped = broadcast_if_few(dropped, BROADCAST_IDS)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
