@@ -106,13 +106,16 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             row += len(ends) - 1
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) whose full shingle sets are similar enough."""
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    wanted = broadcast_if_few(ids, BROADCAST_IDS)
-    sets = cut_lineage(
+def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents that ``ids`` lists."""
+    wanted = broadcast_if_few(cut_lineage(ids.distinct()), BROADCAST_IDS)
+    return cut_lineage(
         texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>")
     )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Keep the pairs (a, b) whose full shingle sets are similar enough."""
     shared = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -166,12 +169,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select(F.col("least").alias("a"), F.col("first").alias("b"))
         .distinct()
     )
-    links = cut_lineage(_verified(to_least, texts))
+    ends = to_least.select(F.col("a").alias("id")).unionByName(to_least.select(F.col("b").alias("id")))
+    links = cut_lineage(_verified(to_least, _sets(texts, ends)))
     grouped = members.join(connected_components(links, "a", "b"), F.col("first") == F.col("node"), "left").select(
         "band", "first", "n_shingles", F.coalesce("component", "first").alias("component")
     )
-    across = cut_lineage(_pairs_across(grouped).join(to_least, ["a", "b"], "left_anti"))
-    links = links.unionByName(_verified(across, texts))
+    apart = cut_lineage(_in_mixed_bands(grouped))
+    sets = _sets(texts, apart.select(F.col("first").alias("id")))
+    across = cut_lineage(_pairs_across(apart, sets).join(to_least, ["a", "b"], "left_anti"))
+    links = links.unionByName(_verified(across, sets))
 
     reached = firsts.join(connected_components(links, "a", "b"), F.col("first") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "first").alias("component")
@@ -185,26 +191,45 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """Pairs of one band whose ends lie in different components."""
-    mixed_bands = (
-        members.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("band")
+def _in_mixed_bands(members: DataFrame) -> DataFrame:
+    """Members of the bands that hold documents of several components."""
+    bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(bands.where("low < high").select("band"), "band", "left_semi")
+
+
+def _pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of one band that lie in different components and can be similar enough.
+
+    A shingle that no other member has cannot be shared.  What is left bounds the
+    intersection of a pair, and rules out most pairs of copies that were each changed
+    in places of their own.
+    """
+    owned = (
+        sets.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("first"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("first")
+        .agg(F.count("*").alias("own"))
+    )
+    shareable = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    members = cut_lineage(
+        members.join(owned, "first", "left")
+        .withColumn("shareable", shareable)
+        .where(100 * F.col("shareable") >= MIN_PERCENT * F.col("n_shingles"))
     )
-    members = cut_lineage(members.join(mixed_bands, "band", "left_semi"))
     parts = members.select("band", "component").distinct()
     meetings = parts.join(parts.withColumnRenamed("component", "other"), "band").where("component < other")
-    one = members.select("band", "component", F.col("first").alias("one"), F.col("n_shingles").alias("one_size"))
+    one = members.select("band", "component", *(F.col(c).alias(f"one_{c}") for c in ("first", "n_shingles", "shareable")))
     two = members.select(
-        "band", F.col("component").alias("other"), F.col("first").alias("two"), F.col("n_shingles").alias("two_size")
+        "band", F.col("component").alias("other"), *(F.col(c).alias(f"two_{c}") for c in ("first", "n_shingles", "shareable"))
     )
+    most = F.least("one_shareable", "two_shareable")
     return (
         meetings.join(one, ["band", "component"])
         .join(two, ["band", "other"])
-        .where(_similar_sizes("one_size", "two_size"))
-        .select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+        .where(100 * most >= MIN_PERCENT * (F.col("one_n_shingles") + F.col("two_n_shingles") - most))
+        .select(F.least("one_first", "two_first").alias("a"), F.greatest("one_first", "two_first").alias("b"))
         .distinct()
     )
 

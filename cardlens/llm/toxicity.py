@@ -49,34 +49,45 @@ class ToxicityModel:
     links: list[ChainLink]
 
 
-def _traits(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct traits of each text, and where each text's end.
+def _traits(content: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct traits of each text, as (text's row, trait).
 
     A trait is a word, the beginning of a word, or a beginning that several
     different words of the text share; the last two carry over to compounds and
-    inflected forms that no training text holds.
+    inflected forms that no training text holds.  The two lowest bits tell the kind.
+    ``wanted`` may name the traits of interest, as :func:`_filter_of` gives them.
     """
     words, starts = word_hashes(content, bounds, LETTERS_AND_DIGITS)
-    beginnings = [word_beginnings(content, bounds, LETTERS_AND_DIGITS, length) for length in BEGINNINGS]
-    sets = []
-    for low, high in zip(starts[:-1], starts[1:]):
-        distinct, first = np.unique(words[low:high], return_index=True)
-        found = [distinct]
-        for hashes in beginnings:
-            shared, times = np.unique(hashes[low:high][first], return_counts=True)
-            found += [shared, *(mixed(shared[times >= many] + np.uint64(many)) for many in SEVERAL)]
-        sets.append(np.unique(np.concatenate(found)))
-    return np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
-
-
-def _list_traits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its traits."""
-    for batch in batches:
-        for row, end, content, bounds in text_chunks(batch.column("text")):
-            traits, ends = _traits(content, bounds)
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(traits.view(np.int64)))
-            others = [batch.column(k).slice(row, end - row) for k in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*others, lists], names=[*batch.schema.names[:-1], "traits"])
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
+    owner = mixed(text.astype(np.uint64) + np.uint64(1))
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for length in (None, *BEGINNINGS):
+        hashes = words if length is None else word_beginnings(content, bounds, LETTERS_AND_DIGITS, length)
+        at = np.arange(len(words)) if wanted is None else np.flatnonzero(wanted[_bucket(hashes)])
+        at = at[np.unique(words[at] ^ owner[at], return_index=True)[1]]
+        if length is None:
+            found.append((text[at], words[at] | _KIND))
+            continue
+        _, first, times = np.unique(hashes[at] ^ owner[at], return_index=True, return_counts=True)
+        at = at[first]
+        for kind, many in enumerate((1, *SEVERAL)):
+            shared = at[times >= many]
+            found.append((text[shared], (hashes[shared] & ~_KIND) | np.uint64(kind)))
+    return np.concatenate([t for t, _ in found]), np.concatenate([x for _, x in found])
+
+
+_KIND = np.uint64(3)
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(2)) & np.uint64(0xFFFF)
+
+
+def _filter_of(traits: np.ndarray) -> np.ndarray:
+    """Marks the buckets of ``traits``; most other hashes fall into unmarked ones."""
+    marked = np.zeros(1 << 16, dtype=bool)
+    marked[_bucket(traits)] = True
+    return marked
 
 
 def _places(known: np.ndarray, traits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,20 +97,40 @@ def _places(known: np.ndarray, traits: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hits, at[hits]
 
 
-def _labelled_traits(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
-    """Fold, categories and traits of at most about MAX_LABELLED labelled documents."""
+def _trait_lister(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces each text by its traits, or by the places of those that are known."""
+    wanted = None if known is None else _filter_of(known)
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, content, bounds in text_chunks(batch.column("text")):
+                text, traits = _traits(content, bounds, wanted)
+                if known is not None:
+                    hits, traits = _places(known, traits)
+                    text = text[hits]
+                order = np.lexsort((traits, text))
+                ends = np.searchsorted(text[order], np.arange(end - row + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(traits[order].view(np.int64)))
+                others = [batch.column(k).slice(row, end - row) for k in range(batch.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays([*others, lists], names=[*batch.schema.names[:-1], "traits"])
+
+    return replace
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
+    """Fold, categories and text of at most about MAX_LABELLED labelled documents."""
     known = labels.where(" and ".join(f"`{c}` is not null" for c in ["doc_id", *categories])).select(
         "doc_id", *(F.col(c).cast("double").alias(c) for c in categories)
     )
     share = min(1.0, MAX_LABELLED / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
+    fold = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).cast("int")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(fold.alias("fold"), *categories, "text")
+
+
+def _with_traits(texts: DataFrame, categories: list[str], known: np.ndarray | None = None) -> DataFrame:
     schema = f"fold int, {', '.join(f'`{c}` double' for c in categories)}, traits array<long>"
-    return (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .select((F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).cast("int").alias("fold"), *categories, "text")
-        .mapInArrow(_list_traits, schema)
-    )
+    return texts.mapInArrow(_trait_lister(known), schema)
 
 
 def _telling_traits(rows: DataFrame, categories: list[str]) -> np.ndarray:
@@ -126,15 +157,11 @@ def _telling_traits(rows: DataFrame, categories: list[str]) -> np.ndarray:
     return np.sort(found.view(np.uint64))
 
 
-def _vectors(rows: DataFrame, known: np.ndarray, categories: list[str]) -> DataFrame:
+def _vectors(texts: DataFrame, known: np.ndarray, categories: list[str]) -> DataFrame:
     """Training rows as sparse vectors, with room for the earlier categories' probabilities."""
     size = len(known) + len(categories)
-
-    def vector(traits: np.ndarray) -> SparseVector:
-        places = _places(known, np.array(traits, dtype=np.int64).view(np.uint64))[1]
-        return Vectors.sparse(size, places, np.ones(len(places)))
-
-    return rows.select("fold", *categories, F.udf(vector, VectorUDT())("traits").alias("features"))
+    vector = F.udf(lambda places: Vectors.sparse(size, places, [1.0] * len(places)), VectorUDT())
+    return _with_traits(texts, categories, known).select("fold", *categories, vector("traits").alias("features"))
 
 
 def _fit(rows: DataFrame, category: str, size: int) -> tuple[np.ndarray, float]:
@@ -161,8 +188,8 @@ def _with_probability(rows: DataFrame, fitted: dict[int, tuple[np.ndarray, float
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> ToxicityModel:
     """Fit one model per category, in order; ``labels`` has ``doc_id`` and a 0/1 column per category."""
-    labelled = _labelled_traits(docs, labels, categories)
-    known = _telling_traits(labelled, categories)
+    labelled = _labelled_texts(docs, labels, categories)
+    known = _telling_traits(_with_traits(labelled, categories), categories)
     if not len(known):
         known = np.zeros(1, dtype=np.uint64)
     rows = cut_lineage(_vectors(labelled, known, categories))
@@ -177,14 +204,14 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> To
 
 
 def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    size = len(model.traits)
+    size, wanted = len(model.traits), _filter_of(model.traits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, content, bounds in text_chunks(batch.column("text")):
-                traits, ends = _traits(content, bounds)
+                text, traits = _traits(content, bounds, wanted)
                 hits, places = _places(model.traits, traits)
-                text = np.searchsorted(ends, hits, side="right") - 1
+                text = text[hits]
                 chances: list[np.ndarray] = []
                 for link in model.links:
                     total = np.bincount(text, weights=link.weights[:size][places], minlength=end - row) + link.intercept
