@@ -31,6 +31,8 @@ BANDS = 32
 BAND_SLOTS = 4
 MIN_PERCENT = 75
 BROADCAST_IDS = 1_000_000
+# A shingle is rare while at most so many documents in question have it.
+RARE_MEMBERS = 8
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -198,40 +200,62 @@ def _in_mixed_bands(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one band that lie in different components and can be similar enough.
+    """Pairs that lie in different components and may be similar enough.
 
-    A shingle that no other member has cannot be shared.  What is left bounds the
-    intersection of a pair, and rules out most pairs of copies that were each changed
-    in places of their own.
+    Copies that were each changed in places of their own share a band with each other
+    but are no match, and a large group has very many such pairs.  So shingles are told
+    apart by how many members have them.  Pairs that share a rare one are listed by that
+    shingle.  The others share common ones at most, which bounds their intersection and
+    leaves few of the pairs that meet in a band.
     """
-    owned = (
-        sets.select("id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        .where("n = 1")
-        .groupBy("first")
-        .agg(F.count("*").alias("own"))
+    shingles = cut_lineage(sets.select("id", F.explode("shingles").alias("shingle")))
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE_MEMBERS)
+    uncommon = cut_lineage(shingles.join(rare, "shingle"))
+    counts = uncommon.groupBy("id").agg(F.count_if(F.col("n") == 1).alias("own"), F.count("*").alias("uncommon"))
+    texts = members.select(F.col("first").alias("id"), "n_shingles", "component").distinct().join(counts, "id", "left")
+    texts = cut_lineage(
+        texts.select(
+            "id",
+            "component",
+            "n_shingles",
+            (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shareable"),
+            (F.col("n_shingles") - F.coalesce("uncommon", F.lit(0))).alias("common"),
+        )
     )
-    shareable = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    members = cut_lineage(
-        members.join(owned, "first", "left")
-        .withColumn("shareable", shareable)
-        .where(100 * F.col("shareable") >= MIN_PERCENT * F.col("n_shingles"))
+
+    def paired(pairs: DataFrame, bound: str) -> DataFrame:
+        one, two = (texts.select(*(F.col(c).alias(f"{side}_{c}") for c in texts.columns)) for side in ("one", "two"))
+        most = F.least(f"one_{bound}", f"two_{bound}")
+        return (
+            pairs.join(one, F.col("one") == F.col("one_id"))
+            .join(two, F.col("two") == F.col("two_id"))
+            .where("one_component <> two_component")
+            .where(100 * most >= MIN_PERCENT * (F.col("one_n_shingles") + F.col("two_n_shingles") - most))
+            .select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+        )
+
+    owners = uncommon.where("n > 1").groupBy("shingle").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    listed = owners.select("ids").distinct().select("ids", F.explode("ids").alias("one")).select("one", F.explode("ids").alias("two"))
+    by_shingle = paired(listed.where("one < two").distinct(), "shareable")
+
+    able = members.join(texts.select(F.col("id").alias("first"), "common"), "first").where(
+        100 * F.col("common") >= MIN_PERCENT * F.col("n_shingles")
     )
-    parts = members.select("band", "component").distinct()
+    able = cut_lineage(able.select("band", "component", "first", "n_shingles", "common"))
+    parts = able.select("band", "component").distinct()
     meetings = parts.join(parts.withColumnRenamed("component", "other"), "band").where("component < other")
-    one = members.select("band", "component", *(F.col(c).alias(f"one_{c}") for c in ("first", "n_shingles", "shareable")))
-    two = members.select(
-        "band", F.col("component").alias("other"), *(F.col(c).alias(f"two_{c}") for c in ("first", "n_shingles", "shareable"))
+    one = able.select("band", "component", *(F.col(c).alias(f"one_{c}") for c in ("first", "n_shingles", "common")))
+    two = able.select(
+        "band", F.col("component").alias("other"), *(F.col(c).alias(f"two_{c}") for c in ("first", "n_shingles", "common"))
     )
-    most = F.least("one_shareable", "two_shareable")
-    return (
+    most = F.least("one_common", "two_common")
+    by_band = (
         meetings.join(one, ["band", "component"])
         .join(two, ["band", "other"])
         .where(100 * most >= MIN_PERCENT * (F.col("one_n_shingles") + F.col("two_n_shingles") - most))
         .select(F.least("one_first", "two_first").alias("a"), F.greatest("one_first", "two_first").alias("b"))
-        .distinct()
     )
+    return by_band.unionByName(by_shingle).distinct()
 
 
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
