@@ -22,7 +22,7 @@ BLOCK_CHARS = 100_000
 PERIOD_SLOTS = 1000
 # Default targets are proportional to this power of a source's volume, which lifts small sources.
 VOLUME_POWER = 0.7
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 
 def pfair_period(shares: Mapping[str, int]) -> list[tuple[str, int, int, int, int]]:
