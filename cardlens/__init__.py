@@ -1,4 +1,4 @@
-"""cardlens: card-payment fraud feature engineering, scoring and blending on Spark.
+"""cardlens: card-payment feature engineering, scoring and blending on Spark.
 
 The library turns wide transaction tables (a labelled period and a later scoring
 period, plus optional device/identity rows) into model-ready features, trains

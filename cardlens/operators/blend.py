@@ -9,7 +9,7 @@ k the number of score files, reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -70,11 +70,17 @@ def score_matrix(preds: DataFrame, files: Sequence[str], prefix: str = "m") -> D
     return wide.select(KEY, *[F.col(str(i)).cast("double").alias(f"{prefix}{i}") for i in range(len(files))])
 
 
-_MOMENT_SCHEMA = "a int, b int, n long, sx double, sy double, sxx double, syy double, sxy double"
+_MOMENT_SCHEMA = (
+    "a int, b int, n long, sx double, sy double, sxx double, syy double, sxy double, "
+    "lowx double, highx double, lowy double, highy double"
+)
 
 
 def pairwise_moments(matrix: DataFrame, columns: Sequence[str], complete_rows: bool = False) -> DataFrame:
-    """Pairwise-complete sums for every ordered pair of columns: ``(a, b, n, sx, sy, sxx, syy, sxy)``.
+    """Pairwise-complete sums and ranges for every ordered pair of columns.
+
+    Values are taken relative to their column's mean, which keeps the sums exact
+    enough for covariances.
 
     Each task reduces its rows to k x k matrices with NumPy (``n = M'M``,
     ``sx = X'M`` ... over the present-value mask ``M``), so no per-row pairs
@@ -83,14 +89,16 @@ def pairwise_moments(matrix: DataFrame, columns: Sequence[str], complete_rows: b
     """
     cols = list(columns)
     k = len(cols)
+    means = np.array([m or 0.0 for m in matrix.agg(*[F.avg(c) for c in cols]).first()])
 
     def reduce_partition(batches):
         n = np.zeros((k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
+            x = pdf[cols].to_numpy(dtype=float, na_value=np.nan) - means
             if complete_rows:
                 x = x[~np.isnan(x).any(axis=1)]
             m = (~np.isnan(x)).astype(float)
@@ -99,6 +107,10 @@ def pairwise_moments(matrix: DataFrame, columns: Sequence[str], complete_rows: b
             sx += x0.T @ m
             sxx += (x0 * x0).T @ m
             sxy += x0.T @ x0
+            for b in range(k):
+                shared = x[~np.isnan(x[:, b])]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(shared, axis=0, initial=-np.inf))
         a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame(
             {
@@ -110,11 +122,19 @@ def pairwise_moments(matrix: DataFrame, columns: Sequence[str], complete_rows: b
                 "sxx": sxx.ravel(),
                 "syy": sxx.T.ravel(),
                 "sxy": sxy.ravel(),
+                "lowx": low.ravel(),
+                "highx": high.ravel(),
+                "lowy": low.T.ravel(),
+                "highy": high.T.ravel(),
             }
         )
 
     partial = matrix.select(*cols).mapInPandas(reduce_partition, _MOMENT_SCHEMA)
-    return partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    return partial.groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        *[F.min(c).alias(c) for c in ("lowx", "lowy")],
+        *[F.max(c).alias(c) for c in ("highx", "highy")],
+    )
 
 
 def covariance_expr() -> Column:
@@ -130,7 +150,8 @@ def correlation_expr() -> Column:
     vy = syy - sy * sy / n
     cxy = sxy - sx * sy / n
     r = cxy / F.sqrt(vx * vy)
-    return F.when((n >= 2) & (vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    varied = (F.col("lowx") < F.col("highx")) & (F.col("lowy") < F.col("highy"))
+    return F.when((n >= 2) & varied & (vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 # ---------------------------------------------------------------- driver-side choices on k x k matrices
@@ -197,6 +218,27 @@ def weighted_mean(columns: Sequence[str], weights: Sequence[float]) -> Column:
     return sum(terms[1:], terms[0]) / float(sum(weights))
 
 
+# A score of 0 has no logarithm and counts as this much.
+LEAST_SCORE = 1e-9
+
+
+def _spread(columns: Sequence[str], weights: Sequence[float], value: Callable[[Column], Column]) -> Column:
+    """Weighted mean of ``value`` over the columns present; NULL only if none is."""
+    terms = [F.coalesce(F.lit(float(w)) * value(F.col(c)), F.lit(0.0)) for c, w in zip(columns, weights)]
+    shares = [F.when(F.col(c).isNotNull(), F.lit(float(w))).otherwise(0.0) for c, w in zip(columns, weights)]
+    return F.try_divide(sum(terms[1:], terms[0]), sum(shares[1:], shares[0]))
+
+
+def available_log_blend(columns: Sequence[str], weights: Sequence[float]) -> Column:
+    """Like :func:`weighted_log_blend`; a missing score's weight goes to the others, a score of 0 is LEAST_SCORE."""
+    return F.exp(_spread(columns, weights, lambda p: F.log(F.greatest(p, F.lit(LEAST_SCORE)))))
+
+
+def available_mean(columns: Sequence[str], weights: Sequence[float]) -> Column:
+    """Like :func:`weighted_mean`; a missing score's weight goes to the others."""
+    return _spread(columns, weights, lambda p: p)
+
+
 def min_max_scale(df: DataFrame, col: str, out: str) -> DataFrame:
     """``(s - min) / (max - min)`` with the extremes from one aggregate (NULL if constant)."""
     bounds = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))

@@ -181,7 +181,7 @@ def optimal_weights(spark: SparkSession, base_dir: str, keep: int = PRUNE_KEEP)
 
     ``b_i = sqrt(C_ii v) (2 s_i - 1)``, ``w = C^-1 b``; C is the sample
     covariance over transactions every kept file scores, v = p - p^2 with p
-    the labelled fraud share.
+    the share of label 1.
     """
     preds, ranked, r = _correlation_on_driver(spark, base_dir)
     dropped = B.prune_order(r, keep)
@@ -308,8 +308,9 @@ def geometric_blend(
     2. pair blend: the m file pairs with ``band[0] <= r <= band[1]`` by ascending
        r, pair n weighted (m - n) / m, each pair the mean log of its two files;
     3. score-weighted mean of the files at the given rank positions.
-    The three are combined as exp(0.3 ln b1 + 0.2 ln b2 + 0.5 ln b3).  A missing
-    or non-positive input gives NULL.
+    The three are combined as exp(0.3 ln b1 + 0.2 ln b2 + 0.5 ln b3).  Where a
+    file lacks a score, its weight goes to the files that have one, and a score of
+    0 counts as ``LEAST_SCORE``, so every scored transaction gets a blend.
     """
     preds, ranked, r = _correlation_on_driver(spark, base_dir)
     files = [name for _, name, _ in ranked]
@@ -332,17 +333,20 @@ def geometric_blend(
         pair_w[j] += w / 2
     cols = [f"m{i}" for i in range(kk)]
     matrix = B.score_matrix(preds, files)
-    b1 = B.geometric_mean([cols[i] for i in diverse])
+    b1 = B.available_log_blend([cols[i] for i in diverse], [1.0] * len(diverse))
     used = [i for i in range(kk) if pair_w[i] > 0]
-    b2 = B.weighted_log_blend([cols[i] for i in used], [pair_w[i] for i in used])
-    b3 = B.weighted_mean([cols[i] for i in positions], [scores[i] for i in positions])
-    blend = B.weighted_log_blend(["_b1", "_b2", "_b3"], LOG_LINEAR_WEIGHTS)
+    b2 = B.available_log_blend([cols[i] for i in used], [pair_w[i] for i in used])
+    b3 = B.available_mean([cols[i] for i in positions], [scores[i] for i in positions])
+    blend = B.available_log_blend(["_b1", "_b2", "_b3"], LOG_LINEAR_WEIGHTS)
     staged = matrix.select(KEY, b1.alias("_b1"), b2.alias("_b2"), b3.alias("_b3"))
     return staged.select(KEY, blend.alias(LABEL))
 
 
 def optimal_blend(spark: SparkSession, base_dir: str, keep: int = PRUNE_KEEP) -> DataFrame:
-    """The kept score files, centred and projected on the optimal weights, then min-max scaled."""
+    """The kept score files, centred and projected on the optimal weights, then min-max scaled.
+
+    A missing score counts as its file's mean, so every scored transaction gets a blend.
+    """
     weights = optimal_weights(spark, base_dir, keep).collect()
     preds = _predictions(spark, base_dir)
     files = [w["file_name"] for w in weights]
@@ -350,6 +354,6 @@ def optimal_blend(spark: SparkSession, base_dir: str, keep: int = PRUNE_KEEP) ->
     matrix = B.score_matrix(preds, files)
     means = matrix.agg(*[F.avg(c).alias(f"_mu{i}") for i, c in enumerate(cols)])
     centred = matrix.crossJoin(F.broadcast(means))
-    terms = [(F.col(c) - F.col(f"_mu{i}")) * F.lit(float(w["weight"])) for i, (c, w) in enumerate(zip(cols, weights))]
+    terms = [F.coalesce(F.col(c) - F.col(f"_mu{i}"), F.lit(0.0)) * F.lit(float(w["weight"])) for i, (c, w) in enumerate(zip(cols, weights))]
     raw = centred.select(KEY, sum(terms[1:], terms[0]).alias("_raw"))
     return B.min_max_scale(raw, "_raw", LABEL).select(KEY, LABEL)
