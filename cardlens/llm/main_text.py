@@ -158,7 +158,7 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _host_templates(read: DataFrame) -> DataFrame:
+def _host_templates(read: DataFrame, hosts: DataFrame) -> DataFrame:
     """For each host, the subtrees that recur on many of its pages.
 
     A page holds few subtrees and each template needs its share of the pages, so the
@@ -166,7 +166,6 @@ def _host_templates(read: DataFrame) -> DataFrame:
     """
     subtrees = F.array_distinct(F.flatten(F.col("blocks.inside")))
     counted = read.select("host", F.explode(subtrees).alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    hosts = read.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
         counted.where(F.col("pages") >= MIN_PAGES)
         .join(hosts, "host")
@@ -191,7 +190,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks = T.StructField("blocks", T.ArrayType(_BLOCK))
     read = rows.mapInArrow(_read_pages, T.StructType([*rows.schema.fields[:2], blocks]))
 
-    templates = broadcast_if_few(cut_lineage(_host_templates(read)), BROADCAST_HOSTS)
+    templates = broadcast_if_few(cut_lineage(_host_templates(read, rows.groupBy("host").agg(F.count("*").alias("host_pages")))), BROADCAST_HOSTS)
     known = F.coalesce("templates", F.array().cast("array<long>"))
     recurring = F.filter("blocks", lambda b: F.arrays_overlap(b["inside"], known))
     kept = F.filter("blocks", lambda b: ~b["dropped"] & ~F.arrays_overlap(b["inside"], known))

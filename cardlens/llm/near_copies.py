@@ -242,17 +242,28 @@ def _pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
         100 * F.col("common") >= MIN_PERCENT * F.col("n_shingles")
     )
     able = cut_lineage(able.select("band", "component", "first", "n_shingles", "common"))
-    parts = able.select("band", "component").distinct()
-    meetings = parts.join(parts.withColumnRenamed("component", "other"), "band").where("component < other")
-    one = able.select("band", "component", *(F.col(c).alias(f"one_{c}") for c in ("first", "n_shingles", "common")))
-    two = able.select(
-        "band", F.col("component").alias("other"), *(F.col(c).alias(f"two_{c}") for c in ("first", "n_shingles", "common"))
+    shared_bands = able.groupBy("first").agg(F.collect_set("band").alias("bands"))
+    # Most members of a band lie in one component, and pairs within it need no look.
+    main = (
+        able.groupBy("band", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max(F.struct("n", "component")).alias("main"))
+        .select("band", F.col("main.component").alias("main"))
+    )
+    able = cut_lineage(able.join(shared_bands, "first").join(main, "band"))
+    one, two = (
+        able.select("band", "main", *(F.col(c).alias(f"{side}_{c}") for c in ("first", "component", "n_shingles", "common", "bands")))
+        for side in ("one", "two")
     )
     most = F.least("one_common", "two_common")
     by_band = (
-        meetings.join(one, ["band", "component"])
-        .join(two, ["band", "other"])
+        one.where("one_component <> main")
+        .join(two.drop("main"), "band")
+        .where("one_component <> two_component and (two_component = main or one_first < two_first)")
         .where(100 * most >= MIN_PERCENT * (F.col("one_n_shingles") + F.col("two_n_shingles") - most))
+        # A pair that meets in several bands counts in the first of them.
+        .where(F.array_min(F.array_intersect("one_bands", "two_bands")) == F.col("band"))
         .select(F.least("one_first", "two_first").alias("a"), F.greatest("one_first", "two_first").alias("b"))
     )
     return by_band.unionByName(by_shingle).distinct()
