@@ -99,6 +99,9 @@ def running_total(
 
     bucket = _bucket_column(df, [*partition_by, *order_by], n, seed)
     bucketed = df.withColumn("_w", w_col.cast("bigint") if weight is None else w_col).withColumn(_BUCKET, bucket)
+    # Stored, so that the bucket is a plain column: the optimizer can otherwise derive
+    # a filter on the offsets below from order columns that they have not got.
+    bucketed = cut_lineage(bucketed)
 
     inner = Window.partitionBy(F.col(_BUCKET), *part_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
