@@ -101,10 +101,12 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.stack([tables[x] for x in languages], axis=1) if tables else np.zeros((SYMBOLS**3, 0))
 
 
-def _scorer(languages: list[str], lengths) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(
+    languages: list[str], lengths, returned: list[str]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [batch.column(k) for k in range(batch.num_columns - 1)]
+            kept = [batch.column(name) for name in returned]
             for row, end, content, bounds in text_chunks(batch.column("text")):
                 bits = np.zeros((end - row, len(languages)))
                 filled = np.diff(bounds) > 0
@@ -115,23 +117,29 @@ def _scorer(languages: list[str], lengths) -> Callable[[Iterator[pa.RecordBatch]
                 share = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*(x.slice(row, end - row) for x in kept), pa.array(np.array(languages)[best]), pa.array(share)],
-                    names=[*batch.schema.names[:-1], "lang_pred", "score"],
+                    names=[*returned, "lang_pred", "score"],
                 )
 
     return score
 
 
 def _predicted(docs: DataFrame, carried: list[str], model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """The ``carried`` columns of every row in one struct ``row``, with ``lang_pred`` and ``score``."""
+    """The ``carried`` columns of every row in one struct ``row``, with ``lang_pred`` and ``score``.
+
+    A carried text makes the way through Python once, as the text that is scored.
+    """
     languages, lengths = model
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.struct(*carried).alias("row"), known.alias("has_letter"), "text")
+    others = F.struct(F.lit(0).alias("text"), *(c for c in carried if c != "text"))
+    rows = docs.select(others.alias("others"), known.alias("has_letter"), "text")
+    row = F.struct(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in carried)).alias("row")
     if not languages:
-        return rows.select("row", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select(row, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(lengths)
-    schema = T.StructType([*rows.schema.fields[:2], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(_scorer(languages, shared), schema).select(
-        "row",
+    returned = rows.schema.fields if "text" in carried else rows.schema.fields[:2]
+    schema = T.StructType([*returned, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(_scorer(languages, shared, [x.name for x in returned]), schema).select(
+        row,
         F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"),
     )

@@ -158,10 +158,14 @@ def _telling_traits(rows: DataFrame, categories: list[str]) -> np.ndarray:
 
 
 def _vectors(texts: DataFrame, known: np.ndarray, categories: list[str]) -> DataFrame:
-    """Training rows as sparse vectors, with room for the earlier categories' probabilities."""
+    """Training rows as sparse vectors, with room for the earlier categories' probabilities.
+
+    The traits are stored first, so that no task needs two Python workers at once.
+    """
     size = len(known) + len(categories)
     vector = F.udf(lambda places: Vectors.sparse(size, places, [1.0] * len(places)), VectorUDT())
-    return _with_traits(texts, categories, known).select("fold", *categories, vector("traits").alias("features"))
+    listed = cut_lineage(_with_traits(texts, categories, known))
+    return listed.select("fold", *categories, vector("traits").alias("features"))
 
 
 def _fit(rows: DataFrame, category: str, size: int) -> tuple[np.ndarray, float]:
@@ -203,7 +207,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> To
     return ToxicityModel(known, links)
 
 
-def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(model: ToxicityModel, returned: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     size, wanted = len(model.traits), _filter_of(model.traits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +222,8 @@ def _scorer(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                     total += sum(w * p for w, p in zip(link.weights[size:], chances))
                     chances.append(1 / (1 + np.exp(-np.clip(total, -500, 500))))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), *map(pa.array, chances)],
-                    names=["row", *(f"p{k}" for k in range(len(chances)))],
+                    [*(batch.column(name).slice(row, end - row) for name in returned), *map(pa.array, chances)],
+                    names=[*returned, *(f"p{k}" for k in range(len(chances)))],
                 )
 
     return score
@@ -230,13 +234,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carried: list[str]) ->
 
     Returns one row per input row: a struct ``row`` with the ``carried`` columns
     and a struct ``probability`` with a field per category.  Null and empty texts
-    have no traits and get the probability that the intercept gives.
+    have no traits and get the probability that the intercept gives.  A carried text
+    makes the way through Python once, as the text that is scored.
     """
-    rows = docs.select(F.struct(*carried).alias("row"), "text")
+    others = F.struct(F.lit(0).alias("text"), *(c for c in carried if c != "text"))
+    rows = docs.select(others.alias("others"), "text")
+    row = F.struct(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in carried)).alias("row")
+    returned = rows.schema.fields if "text" in carried else rows.schema.fields[:1]
     outputs = [T.StructField(f"p{k}", T.DoubleType()) for k in range(len(model.links))]
-    scored = rows.mapInArrow(_scorer(model), T.StructType([rows.schema["row"], *outputs]))
+    scored = rows.mapInArrow(_scorer(model, [x.name for x in returned]), T.StructType([*returned, *outputs]))
     names = [F.col(f"p{k}").alias(link.category) for k, link in enumerate(model.links)]
-    return scored.select("row", F.struct(*names).alias("probability"))
+    return scored.select(row, F.struct(*names).alias("probability"))
 
 
 CATEGORIES = ["quality", "toxic"]

@@ -89,7 +89,7 @@ def word_hashes(content: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray)
     starts = np.searchsorted(at, bounds)
     if not len(at):
         return np.zeros(0, dtype=np.uint64), starts
-    size = max(CHUNK_BYTES * 2, 1 << int(len(content)).bit_length())
+    size = max(CHUNK_BYTES, 1 << (len(content) - 1).bit_length())
     up, down = _powers(size)
     # Bytes between words count 0, so each sum covers one word and the gap behind it.
     sums = np.add.reduceat(_byte_values(word_bytes.tobytes())[content] * up[: len(content)], at)
