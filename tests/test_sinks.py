@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlens.plans.recipes import manifest, tag_features
 from cardlens.sources import files
+from cardlens.sources import warehouse
+from cardlens.streaming import batch_load
 from cardlens.streaming.batch_load import TableExistsError, append_in_batches, read_loaded
 
 
@@ -31,7 +34,7 @@ def test_submission_csv_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == [(1, 0.5), (2, 0.25)]
 
 
-def test_batch_load_resumes_and_refuses_a_second_load(spark):
+def test_batch_load_refuses_a_second_load(spark):
     scratch = tempfile.mkdtemp(prefix="cardlens-load-")
     rows = spark.createDataFrame([(i, i * 10) for i in range(40)], "TransactionID long, TransactionDT long")
     written = append_in_batches(spark, rows, f"{scratch}/t", "t", ["TransactionID"], batches=4, order_by="TransactionDT")
@@ -43,3 +46,49 @@ def test_batch_load_resumes_and_refuses_a_second_load(spark):
         raise AssertionError("a second load must fail")
     except TableExistsError:
         pass
+
+
+TWO_TABLES = {"first": (("TransactionID",), "TransactionDT"), "second": (("TransactionID",), None)}
+
+
+def _input(spark, folder, ids):
+    for name in TWO_TABLES:
+        rows = spark.createDataFrame([(i, i * 10) for i in ids], "TransactionID long, TransactionDT long")
+        rows.unionByName(rows.limit(3)).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _stop_after(monkeypatch, writes):
+    """Make the load fail once it has recorded this many plans, batches and finished tables."""
+    real, left = batch_load._write_text, [writes]
+
+    def write(*args):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        real(*args)
+
+    monkeypatch.setattr(batch_load, "_write_text", write)
+
+
+@pytest.mark.parametrize("writes", [2, 4, 8])
+def test_stopped_load_resumes_with_every_row_once(spark, monkeypatch, writes):
+    scratch = tempfile.mkdtemp(prefix="cardlens-load-")
+    monkeypatch.setattr(warehouse, "WAREHOUSE_TABLES", TWO_TABLES)
+    stored = 0
+    for mode, ids in (("error", range(20)), ("append", range(20, 50))):
+        source = _input(spark, f"{scratch}/{mode}", ids)
+        with monkeypatch.context() as stopping:
+            _stop_after(stopping, writes)
+            with pytest.raises(RuntimeError, match="stopped"):
+                warehouse.warehouse_load(spark, source, f"{scratch}/out", mode, batches=2)
+        summary = warehouse.warehouse_load(spark, source, f"{scratch}/out", mode, batches=2).collect()
+        stored += len(ids)
+        assert {(r["rows_in"], r["rows_loaded"], r["keys_repeated"]) for r in summary} == {(len(ids) + 3, len(ids), 3)}
+        for name in TWO_TABLES:
+            keys = read_loaded(spark, f"{scratch}/out/{name}").select("TransactionID")
+            assert keys.count() == keys.distinct().count() == stored
+    with pytest.raises(TableExistsError):
+        warehouse.warehouse_load(spark, source, f"{scratch}/out")
+    with pytest.raises(warehouse.KeyConstraintError):
+        warehouse.warehouse_load(spark, source, f"{scratch}/out", "append")
