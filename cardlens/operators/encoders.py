@@ -120,6 +120,49 @@ def first_seen_encode(
     return rows.drop(*{names.get(c, c) for c in replaced}).join(codes, on=key, how="inner")
 
 
+# ---------------------------------------------------------------- stored value tables
+def _first_rows(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Every value of the columns, its number of rows and the smallest key among them."""
+    long = _long_text(rows, columns, [key]).select(F.col("_col").alias("column_name"), F.col("_val").alias("value"), key)
+    return long.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.min(key).alias("_first"), F.count("*").alias("_n"))
+
+
+def fit_values(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """A value table to store: ``column_name, value, code, share, is_new``.
+
+    Each column's values are numbered from 0 by the smallest ``key`` of a row that holds
+    them; ``share`` is their part of all rows, those without a value included.
+    """
+    firsts = dense_position(_first_rows(rows, columns, key), ["_first"], ["column_name"], out="code")
+    share = (F.col("_n") / F.lit(max(rows.count(), 1))).alias("share")
+    return firsts.select("column_name", "value", F.col("code").cast("int"), share, F.lit(False).alias("is_new"))
+
+
+def extend_values(stored: DataFrame, rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The stored value table and, after its codes, those of values that only ``rows`` hold.
+
+    Stored rows stay as they are, so extending twice by the same rows changes nothing.
+    """
+    new = _first_rows(rows, columns, key).join(stored, ["column_name", "value"], "left_anti")
+    ranked = dense_position(new, ["_first"], ["column_name"], out="_place")
+    # One row per column.
+    used = F.broadcast(stored.groupBy("column_name").agg((F.max("code") + 1).alias("_used")))
+    code = (F.coalesce("_used", F.lit(0)) + F.col("_place")).cast("int").alias("code")
+    added = ranked.join(used, "column_name", "left").select(
+        "column_name", "value", code, F.lit(None).cast("double").alias("share"), F.lit(True).alias("is_new")
+    )
+    return stored.unionByName(added)
+
+
+def encode_values(rows: DataFrame, columns: Sequence[str], key: str, values: DataFrame) -> DataFrame:
+    """``key`` with the stored code and share of every column, as ``<column>`` and ``<column>_share``."""
+    long = _long_text(rows, columns, [key]).withColumnsRenamed({"_col": "column_name", "_val": "value"})
+    coded = long.join(values.select("column_name", "value", "code", "share"), ["column_name", "value"], "left")
+    wide = coded.groupBy(key).pivot("column_name", list(columns)).agg(F.first(F.struct("code", "share")))
+    found = ((F.col(f"{c}.code").alias(c), F.col(f"{c}.share").alias(f"{c}_share")) for c in columns)
+    return wide.select(key, *(column for pair in found for column in pair))
+
+
 # ---------------------------------------------------------------- target mean
 def target_encode(
     rows: DataFrame,
