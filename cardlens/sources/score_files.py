@@ -6,7 +6,9 @@ listed here and tasks read the files through Arrow, in ranges of whole lines.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from io import BufferedReader
 from math import ceil
 
 import pyarrow as pa
@@ -24,12 +26,13 @@ _TYPES = {"TransactionID": pa.int64(), "probability": pa.float64()}
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or address, and the path there."""
-    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
+    # Spark writes local addresses with one slash, Arrow reads them with three.
+    return fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", folder))
 
 
 def _lines(system: fs.FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
     """Blocks of the whole lines that begin after ``start`` and up to ``end``; the header begins at 0."""
-    with system.open_input_file(path) as file:
+    with BufferedReader(system.open_input_file(path)) as file:
         file.seek(start)
         file.readline()
         while file.tell() <= end:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardlens.plans import periods
 from cardlens.plans.recipes import manifest, tag_features
-from cardlens.sources import files
-from cardlens.sources import warehouse
-from cardlens.streaming import batch_load
-from cardlens.streaming.batch_load import TableExistsError, append_in_batches, read_loaded
+from cardlens.sources import files, score_files, warehouse
+from cardlens.sources.tables import identity_columns, transactions
 
 
 def test_typed_checkpoint_keeps_types_and_roles(spark):
@@ -34,20 +34,6 @@ def test_submission_csv_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == [(1, 0.5), (2, 0.25)]
 
 
-def test_batch_load_refuses_a_second_load(spark):
-    scratch = tempfile.mkdtemp(prefix="cardlens-load-")
-    rows = spark.createDataFrame([(i, i * 10) for i in range(40)], "TransactionID long, TransactionDT long")
-    written = append_in_batches(spark, rows, f"{scratch}/t", "t", ["TransactionID"], batches=4, order_by="TransactionDT")
-    assert written >= 1
-    back = read_loaded(spark, f"{scratch}/t")
-    assert back.count() == 40 and back.select("TransactionID").distinct().count() == 40
-    try:
-        append_in_batches(spark, rows, f"{scratch}/t", "t", ["TransactionID"], batches=4, order_by="TransactionDT")
-        raise AssertionError("a second load must fail")
-    except TableExistsError:
-        pass
-
-
 TWO_TABLES = {"first": (("TransactionID",), "TransactionDT"), "second": (("TransactionID",), None)}
 
 
@@ -58,37 +44,87 @@ def _input(spark, folder, ids):
     return folder
 
 
-def _stop_after(monkeypatch, writes):
-    """Make the load fail once it has recorded this many plans, batches and finished tables."""
-    real, left = batch_load._write_text, [writes]
+def _stop_after(monkeypatch, steps):
+    """Make the load fail once it has appended this many batches or published this many tables."""
+    left = [steps]
+
+    def counted(real):
+        def step(*args):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            return real(*args)
 
-    def write(*args):
-        if not left[0]:
-            raise RuntimeError("stopped")
-        left[0] -= 1
-        real(*args)
+        return step
 
-    monkeypatch.setattr(batch_load, "_write_text", write)
+    for name in ("append_missing", "_publish"):
+        monkeypatch.setattr(warehouse, name, counted(getattr(warehouse, name)))
 
 
-@pytest.mark.parametrize("writes", [2, 4, 8])
-def test_stopped_load_resumes_with_every_row_once(spark, monkeypatch, writes):
-    scratch = tempfile.mkdtemp(prefix="cardlens-load-")
+@pytest.mark.parametrize("steps", [1, 3, 5])
+def test_stopped_load_resumes_with_every_row_once(spark, monkeypatch, steps):
+    scratch, schema = tempfile.mkdtemp(prefix="cardlens-load-"), f"stopped_{uuid4().hex}"
     monkeypatch.setattr(warehouse, "WAREHOUSE_TABLES", TWO_TABLES)
     stored = 0
     for mode, ids in (("error", range(20)), ("append", range(20, 50))):
         source = _input(spark, f"{scratch}/{mode}", ids)
         with monkeypatch.context() as stopping:
-            _stop_after(stopping, writes)
+            _stop_after(stopping, steps)
             with pytest.raises(RuntimeError, match="stopped"):
-                warehouse.warehouse_load(spark, source, f"{scratch}/out", mode, batches=2)
-        summary = warehouse.warehouse_load(spark, source, f"{scratch}/out", mode, batches=2).collect()
+                warehouse.warehouse_load(spark, source, schema, mode, batches=2)
+        if steps < 5:
+            # Nothing of a stopped load is visible.
+            assert [spark.table(f"{schema}.{n}").count() for n in TWO_TABLES if stored] == [stored] * (2 if stored else 0)
+        summary = warehouse.warehouse_load(spark, source, schema, mode, batches=2).collect()
         stored += len(ids)
         assert {(r["rows_in"], r["rows_loaded"], r["keys_repeated"]) for r in summary} == {(len(ids) + 3, len(ids), 3)}
         for name in TWO_TABLES:
-            keys = read_loaded(spark, f"{scratch}/out/{name}").select("TransactionID")
+            keys = spark.table(f"{schema}.{name}").select("TransactionID")
             assert keys.count() == keys.distinct().count() == stored
-    with pytest.raises(TableExistsError):
-        warehouse.warehouse_load(spark, source, f"{scratch}/out")
+    assert sorted(t.name for t in spark.catalog.listTables(schema) if not t.isTemporary) == ["first", "second"]
+    with pytest.raises(warehouse.TableExistsError):
+        warehouse.warehouse_load(spark, source, schema)
+    with pytest.raises(warehouse.KeyConstraintError):
+        warehouse.warehouse_load(spark, source, schema, "append")
+
+
+@pytest.mark.parametrize("rows", [[(None, 1)], [(1, 1), (1, 2)]])
+def test_broken_keys_make_a_load_fail(spark, rows):
+    df = spark.createDataFrame(rows, "TransactionID long, TransactionDT long")
     with pytest.raises(warehouse.KeyConstraintError):
-        warehouse.warehouse_load(spark, source, f"{scratch}/out", "append")
+        warehouse.load_table(df, f"broken_{uuid4().hex}", ["TransactionID"])
+
+
+def test_score_files_with_any_name_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="cardlens-scores-")
+    lines = {"_a_0.9512.csv": "1,0.25\n2,\n", ".b é_0.5.csv": "1,1e-05", "plain.csv": "", "c_0.75.csv": "".join(f"{i},0.5\n" for i in range(5000))}
+    for name, text in lines.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.write("TransactionID,isFraud\n" + text)
+    for size in (97, 64 << 20):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(score_files, "RANGE_BYTES", size)
+            found = [tuple(r) for r in score_files.read_score_files(spark, folder).collect()]
+        long = [r for r in found if r[0] == "c_0.75.csv"]
+        assert sorted(r[1] for r in long) == list(range(5000)) and {r[2:] for r in long} == {(0.5, 0.75)}
+        assert sorted((r for r in found if r not in long), key=str) == [
+            (".b é_0.5.csv", 1, 1e-05, 0.5),
+            ("_a_0.9512.csv", 1, 0.25, 0.9512),
+            ("_a_0.9512.csv", 2, None, 0.9512),
+        ]
+
+
+def test_ingest_stores_one_schema_and_the_same_values(spark, tiny_dir):
+    out = f"{tempfile.mkdtemp(prefix='cardlens-ingest-')}/tables"
+    report = periods.ingest(spark, tiny_dir, out).toPandas().set_index(["split", "column_name"])
+    stored = [spark.read.parquet(f"{out}/split-{n}") for n in (0, 1)]
+    assert stored[0].schema == stored[1].schema
+    assert report.loc[(0, "isFraud"), "stored_type"] == "tinyint" and report.loc[(1, "isFraud"), "max_value"] == 0
+    before = transactions(spark, tiny_dir, None, identity_columns(spark, tiny_dir)).where("split = 0").toPandas().set_index("TransactionID")
+    after = stored[0].toPandas().set_index("TransactionID").loc[before.index]
+    for column in after.columns:
+        old, new = before[column], after[column]
+        assert (old.isna() == new.isna()).all() and report.loc[(0, column), "n_filled"] == old.notna().sum()
+        old, new = old.dropna(), new.dropna()
+        same = old == new if old.dtype == object else abs(old.astype(float) - new.astype(float)) <= 1e-6 * abs(old.astype(float))
+        assert same.all(), column
