@@ -15,6 +15,8 @@ from cardlens.llm.broadcasts import broadcast_if_few
 from cardlens.session import cut_lineage
 
 WINDOW_WORDS = 5
+# A copy in which one number or name, or this share of them, was changed needs no consistent counterparts.
+FEW_CHANGED = 0.1
 MIN_SHARE = 0.75
 BROADCAST_WINDOWS = 2_000_000
 BROADCAST_DOCS = 1_000_000
@@ -67,7 +69,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     An item is held if at least 0.75 of its distinct template windows stand in the
-    document with fitting values.  Returns ``doc_id``, ``item_id``, ``matched`` and
+    document with fitting values: all as in the item but for one or a few, or each number
+    and name with one counterpart throughout.  Returns ``doc_id``, ``item_id``, ``matched`` and
     ``windows`` (distinct windows of the item, found and in all), ``share``, and
     ``changed_values`` (whether some number or name differs).  Null and empty texts
     and items of fewer than five words hold and match nothing; so do rows without
@@ -97,11 +100,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     one_alignment = ["doc_id", "item_id", "shift"]
     mapped = aligned.groupBy(*one_alignment, "ours").agg(
-        F.min("theirs").alias("low"), F.max("theirs").alias("high")
+        F.min("theirs").alias("low"),
+        F.max("theirs").alias("high"),
+        F.count("*").alias("places"),
+        F.count_if(F.col("theirs") != F.col("ours")).alias("others"),
     )
+    few = F.sum("others") <= F.greatest(F.lit(1), F.sum("places") * FEW_CHANGED)
     fitting = mapped.groupBy(*one_alignment).agg(
-        F.bool_and(F.col("low") == F.col("high")).alias("consistent"),
-        F.bool_or(F.col("low") != F.col("ours")).alias("changed"),
+        (F.bool_and(F.col("low") == F.col("high")) | few).alias("consistent"), (F.sum("others") > 0).alias("changed")
     )
     return (
         matches.join(fitting, one_alignment, "left")

@@ -9,7 +9,7 @@ exact code lengths, and a text belongs to the language that encodes it shortest.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ SYMBOLS = 128
 UNDETERMINED = "und"
 FOLDS = 4
 HELD_OUT_FOLD = 2
+# Least probability of a language among the learned ones for a document to count as written in it.
+MIN_SCORE = 0.5
 
 
 def _symbol_of_byte() -> np.ndarray:
@@ -168,7 +170,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told, such as those without a letter."""
+def with_known_language(
+    spark: SparkSession,
+    docs: DataFrame,
+    base_dir: str,
+    languages: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """Keep the documents in one of the wanted ``languages`` (None: any that ``docs`` names).
+
+    A document goes if its language can't be told: it has no letter, or the language that
+    fits best has a probability under ``min_score``.
+    """
     predicted = _predicted(docs, docs.columns, learn_languages(docs))
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    wanted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(*languages)
+    return predicted.where(wanted).select("row.*")

@@ -13,7 +13,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from cardlens.llm.broadcasts import broadcast_if_few
 from cardlens.llm.url_rules import host_of
 from cardlens.session import cut_lineage
 
-# A subtree is template if it stands on this many pages and this share of its host's pages.
+# A subtree is template if it stands on this many different pages and this share of its host's.
 MIN_PAGES = 5
 MIN_SHARE = 0.01
 BROADCAST_HOSTS = 100_000
@@ -101,7 +101,9 @@ class _PageReader(HTMLParser):
 
     def _status(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         outer = self.open[-1].status if self.open else MAIN
-        if outer == NOT_MAIN or tag in NOT_MAIN_TAGS:
+        # An article's header holds its headline.
+        headline = tag == "header" and bool(self.open) and self.open[-1].article
+        if outer == NOT_MAIN or (tag in NOT_MAIN_TAGS and not headline):
             return NOT_MAIN
         if tag in ("html", "body") or (tag in ARTICLE and not (self.open and self.open[-1].article)):
             return MAIN
@@ -116,7 +118,7 @@ class _PageReader(HTMLParser):
             self._end_block()
             self._close_implied(tag)
         if tag in VOID:
-            self.pieces.append(" ")
+            self.pieces.append(" " if tag == "br" else "")
             return
         outer = self.open[-1] if self.open else None
         self.open.append(_Element(tag, outer, self._status(tag, attrs), len(self.subtrees)))
@@ -158,14 +160,18 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _host_templates(read: DataFrame, hosts: DataFrame) -> DataFrame:
+def _host_templates(read: DataFrame) -> DataFrame:
     """For each host, the subtrees that recur on many of its pages.
 
-    A page holds few subtrees and each template needs its share of the pages, so the
-    list of a host stays short however many pages it has.
+    Pages with the same text count once, so an article does not become a template by
+    having several addresses.  A page holds few subtrees and each template needs its share
+    of the pages, so the list of a host stays short however many pages it has.
     """
-    subtrees = F.array_distinct(F.flatten(F.col("blocks.inside")))
-    counted = read.select("host", F.explode(subtrees).alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
+    subtrees = F.array_sort(F.array_distinct(F.flatten(F.col("blocks.inside")))).alias("subtrees")
+    pages = read.select("host", F.xxhash64("blocks.text").alias("content"), subtrees)
+    pages = cut_lineage(pages.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    counted = pages.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     return (
         counted.where(F.col("pages") >= MIN_PAGES)
         .join(hosts, "host")
@@ -175,6 +181,10 @@ def _host_templates(read: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def _letters(blocks: Column) -> Column:
+    return F.aggregate(blocks, F.lit(0), lambda total, b: total + F.length(b["text"]))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Extract the main text of every whole page.
 
@@ -182,22 +192,32 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``template_blocks`` (blocks found on many pages of the host).  Blocks are joined by
     line feeds, white space inside them is one space, and character references are
     decoded.  Null and empty pages give an empty text.  Text inside ``article`` and
-    ``main`` is never taken for a template, even if many pages repeat it.  Pages with a
-    null url or one without a host count as one host.
+    ``main`` is never taken for a template, even if many pages repeat it; nor is a part
+    that holds most of a page's text.  Repeated rows count as one page of their host but
+    are all returned.  Pages with a null url or one without a host count as one host.
     """
     page = F.struct("page_id", "url").alias("page")
     rows = pages.select(page, host_of(F.col("url")).alias("host"), F.col("html"))
     blocks = T.StructField("blocks", T.ArrayType(_BLOCK))
     read = rows.mapInArrow(_read_pages, T.StructType([*rows.schema.fields[:2], blocks]))
 
-    templates = broadcast_if_few(cut_lineage(_host_templates(read, rows.groupBy("host").agg(F.count("*").alias("host_pages")))), BROADCAST_HOSTS)
-    known = F.coalesce("templates", F.array().cast("array<long>"))
-    recurring = F.filter("blocks", lambda b: F.arrays_overlap(b["inside"], known))
-    kept = F.filter("blocks", lambda b: ~b["dropped"] & ~F.arrays_overlap(b["inside"], known))
+    templates = broadcast_if_few(cut_lineage(_host_templates(read)), BROADCAST_HOSTS)
+    recurring = F.array_intersect(F.flatten("blocks.inside"), F.coalesce("templates", F.array().cast("array<long>")))
+    # A recurring part that holds most of what a page says is its article.
+    main = F.filter("blocks", lambda b: ~b["dropped"])
+    article = F.filter(
+        "known", lambda part: 2 * _letters(F.filter("main", lambda b: F.array_contains(b["inside"], part))) > _letters(F.col("main"))
+    )
+    kept = F.filter(
+        "main", lambda b: ~F.arrays_overlap(b["inside"], F.col("known")) | F.arrays_overlap(b["inside"], F.col("article"))
+    )
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
+    recurring_blocks = F.filter("blocks", lambda b: F.arrays_overlap(b["inside"], F.col("known")))
     return (
         read.join(templates, "host", "left")
-        .select("page.*", text.alias("text"), F.size(recurring).alias("template_blocks"))
+        .withColumns({"known": recurring, "main": main})
+        .withColumn("article", article)
+        .select("page.*", text.alias("text"), F.size(recurring_blocks).alias("template_blocks"))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_blocks")
     )
 

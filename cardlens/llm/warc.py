@@ -29,6 +29,8 @@ from cardlens.session import cut_lineage
 MIN_SHARED_BYTES = 1000
 RANGE_BYTES = 64 << 20
 READ_BYTES = 1 << 16
+# Bytes that one packed byte can hold at most.
+MOST_PACKED = 1032
 SEARCH_BYTES = 1 << 20
 BROADCAST_PAYLOADS = 1_000_000
 
@@ -125,6 +127,22 @@ def _headers(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
+def _sha1_of(label: str) -> str | None:
+    """Hexadecimal SHA-1 of a ``sha1:`` label, whose value is in base 32 or 16; None for others."""
+    algorithm, _, value = label.partition(":")
+    if algorithm.strip().lower() != "sha1":
+        return None
+    try:
+        digest = base64.b32decode(value.strip().upper()) if len(value.strip()) == 32 else bytes.fromhex(value)
+    except ValueError:
+        return None
+    return digest.hex() if len(digest) == 20 else None
+
+
+def _length(text: str) -> int | None:
+    return int(text) if re.fullmatch("[0-9]{1,18}", text) else None
+
+
 def read_record(file: pa.NativeFile, offset: int, size: int) -> Record | None:
     """The record at ``offset``, or None if there is none that passes every check."""
     file.seek(offset)
@@ -140,9 +158,11 @@ def read_record(file: pa.NativeFile, offset: int, size: int) -> Record | None:
             return None
         if headers is None and (start := data.find(_END) + len(_END)) >= len(_END):
             headers = _headers(bytes(data[: start - len(_END)]))
-            if not headers.get("content-length", "").isdigit():
+            length = _length(headers.get("content-length", ""))
+            # A damaged length must not make the search read on to the end of the archive.
+            if length is None or length > (size - offset) * (MOST_PACKED if unpacker else 1):
                 return None
-            wanted = start + int(headers["content-length"]) + len(_END)
+            wanted = start + length + len(_END)
         if headers is None and len(data) > SEARCH_BYTES:
             return None
         if unpacker and (unpacker.eof or (wanted is not None and len(data) > wanted)):
@@ -154,8 +174,8 @@ def read_record(file: pa.NativeFile, offset: int, size: int) -> Record | None:
     if wanted is None or len(data) < wanted or data[wanted - len(_END) : wanted] != _END or (unpacker and not (unpacker.eof and len(data) == wanted)):
         return None
     block = bytes(data[start : wanted - len(_END)])
-    algorithm, _, digest = headers.get("warc-block-digest", "").partition(":")
-    if algorithm == "sha1" and digest != base64.b32encode(hashlib.sha1(block).digest()).decode():
+    known = _sha1_of(headers.get("warc-block-digest", ""))
+    if known and known != hashlib.sha1(block).hexdigest():
         return None
     end = offset + (read - len(unpacker.unused_data) if unpacker else wanted)
     return Record(offset, end, headers, block)
@@ -213,9 +233,7 @@ def _described(path: str, record: Record, with_payload: bool) -> tuple:
     kind = headers.get("warc-type")
     digest, length = hashlib.sha1(payload).hexdigest(), len(payload)
     if kind == "revisit":
-        algorithm, _, value = headers.get("warc-payload-digest", "").partition(":")
-        digest = base64.b32decode(value).hex() if algorithm == "sha1" and len(value) == 32 else None
-        length = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+        digest, length = _sha1_of(headers.get("warc-payload-digest", "")), _length(http.get("content-length", ""))
     ids = [headers.get(name, "").strip("<>") or None for name in ("warc-record-id", "warc-target-uri", "warc-refers-to")]
     kept = payload if with_payload and kind != "revisit" else None
     return path, record.offset, record.end - record.offset, kind, *ids, digest, length, kept

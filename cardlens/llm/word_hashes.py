@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
-CHUNK_ROWS = 4096
+CHUNK_ROWS = 512
 SHINGLE_WORDS = 5
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -41,19 +41,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, bytes, row bounds in those bytes); null texts are empty."""
+    """Yield (first row, end row, bytes, row bounds in those bytes); null texts are empty.
+
+    Only the rows at hand are copied, as a batch of long texts may be large.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
-    row = 0
-    while row < len(texts):
-        end = int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1
-        end = min(max(end, row + 1), row + CHUNK_ROWS, len(texts))
-        yield row, end, content[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
-        row = end
+    for first in range(0, len(texts), CHUNK_ROWS):
+        part = pc.fill_null(texts.slice(first, CHUNK_ROWS).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[part.offset : part.offset + len(part) + 1]
+        content = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+        row = 0
+        while row < len(part):
+            end = int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1
+            end = min(max(end, row + 1), len(part))
+            yield first + row, first + end, content[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
+            row = end
 
 
 @lru_cache(maxsize=1)

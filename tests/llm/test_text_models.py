@@ -7,7 +7,7 @@ import random
 import pytest
 
 from cardlens.llm.decontamination import find_benchmark_items
-from cardlens.llm.language import identify_languages, learn_languages
+from cardlens.llm.language import identify_languages, learn_languages, with_known_language
 from cardlens.llm.license_scan import scan_licenses
 from cardlens.llm.source_mix import mix_sources, pfair_period, whole_shares
 from cardlens.llm.toxicity import CATEGORIES, score_toxicity, train_chain
@@ -31,6 +31,14 @@ def test_held_out_texts_get_their_language(spark, documents):
     assert {r["lang_pred"] for r in identify_languages(train, learn_languages(train.limit(0))).collect()} == {"und"}
 
 
+def test_only_wanted_languages_stay(spark, documents):
+    kinds = {"aa": ["ba", "lo", "mi", "tu"], "bb": ["schr", "ein", "ung", "ß"]}
+    docs = documents([(100 * n + k, _prose(s, k), lang, "s") for n, (lang, s) in enumerate(kinds.items()) for k in range(10)] + [(900, "...", "aa", "s"), (901, None, None, None)])
+    kept = with_known_language(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 20
+    assert {r["lang"] for r in with_known_language(spark, docs, "", languages=["bb"]).collect()} == {"bb"}
+
+
 def test_chain_finds_unseen_toxic_texts(spark, documents):
     # "grobnik" and "smerdak" are invented insults.
     rows, labels = [], []
@@ -52,13 +60,14 @@ def test_benchmark_items_are_found_with_other_values(spark, documents):
     item = "If the trader Marko sells 12 baskets for 7 coins each then how many coins does Marko take home today"
     swapped = item.replace("Marko", "Ilona").replace("12", "35").replace(" 7 ", " 4 ")
     mixed_up = item.replace("Marko sells", "Ilona sells").replace("12", "35")
+    slip = "before noon all 12 loaves of the 12 bakers were sold on the market by the river and none came back at night"
     docs = documents(
-        [(1, f"Some words before, {item}. And after.", "en", "s"), (2, f"Well, {swapped}", "en", "s"), (3, f"Well, {mixed_up}", "en", "s")]
+        [(7, "So " + slip.replace("all 12", "all 13"), "en", "s"), (1, f"Some words before, {item}. And after.", "en", "s"), (2, f"Well, {swapped}", "en", "s"), (3, f"Well, {mixed_up}", "en", "s")]
         + [(4, "Nothing of the kind stands in this text at all", "en", "s"), (5, None, None, None), (6, "", "en", "s")]
     )
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, ""), (5, slip)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["changed_values"] for r in find_benchmark_items(docs, benchmark).collect()}
-    assert found == {(1, 1): False, (2, 1): True}
+    assert found == {(1, 1): False, (2, 1): True, (7, 5): True}
 
 
 def test_licences_and_their_places(documents):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import tempfile
 from pathlib import Path
@@ -58,6 +59,31 @@ def test_records_after_damage_are_recovered(spark, archive, monkeypatch, range_b
     assert sorted((g["offset"], g["length"]) for g in gaps) == [(0, 18), (18 + found[30]["offset"], found[30]["length"]), (len(data) - 40, 40)]
 
 
+def test_odd_headers_are_read_or_skipped(spark):
+    """Foreign ways to write a digest are checked; damaged lengths and digests fail no job."""
+    block = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    digest = hashlib.sha1(block)
+    labels = {
+        "hex": f"sha1:{digest.hexdigest()}",
+        "lower": f"SHA1:{base64.b32encode(digest.digest()).decode().lower()}",
+        "other": "md5:abc",
+        "broken": "sha1:" + "0" * 40,
+    }
+
+    def record(name, label, length=len(block), kind="response"):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nWARC-Block-Digest: {label}\r\nWARC-Payload-Digest: {label}"
+        return f"{head}\r\nContent-Type: application/http\r\nContent-Length: {length}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    data = b"".join(record(name, label) for name, label in labels.items())
+    data += record("square", "", "3²") + record("far", "", 10**12) + record("again", labels["lower"], kind="revisit")
+    path = Path(tempfile.mkdtemp(prefix="cardlens-warc-")) / "odd.warc"
+    path.write_bytes(data)
+    kept = warc.read_archives(spark.createDataFrame([(path.as_uri(), len(data))], "path string, size long")).collect()
+    found = {r["record_id"]: r["payload_digest"] for r in kept if r["record_type"] != "gap"}
+    assert found.keys() == {"hex", "lower", "other", "again"}
+    assert found["again"] == digest.hexdigest()
+
+
 def test_main_text_leaves_out_what_is_not_the_article(spark):
     article = "<nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>T &amp; U</h1><p><b>One\n two<br><p>Three<script>x</script></p><section class='comments'>me too</section></article><footer>f"
     template = "<div>Our shop</div><div><p>Own text {}</p></div>"
@@ -70,6 +96,35 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert len(found) == len(rows)
 
 
+def test_main_text_of_sites_without_article_tags(spark):
+    """Menus that recur on a site go, articles stay, also one with several addresses."""
+    words = "alpha beta gamma delta epsilon zeta eta theta".split()
+    page = "<div id=top><p>Menu of {site}</p></div><div class=post><header>By line</header><p>{text}</p></div><div><p>Write to us</p></div>"
+    rows, expected = [], {}
+    for site in range(3):
+        for number in range(8):
+            # The last article of each site has six addresses.
+            text = " ".join(words[(site + number * k) % 8] for k in range(40)) + f" {number}"
+            for copy in range(6 if number == 7 else 1):
+                rows.append((len(rows), f"http://s{site}.org/{number}/{copy}", page.format(site=site, text=text)))
+                expected[rows[-1][0]] = text
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA)).collect()}
+    assert found == expected
+    same = [(k, f"http://a.org/{k}", "<div class=post><p>Only this article<p>on one site</div>") for k in range(6)]
+    found = extract_main_text(spark.createDataFrame(same, PAGE_SCHEMA)).collect()
+    assert {r["text"] for r in found} == {"Only this article\non one site"}
+
+
+def test_main_text_keeps_headlines_and_whole_words(spark):
+    html = "<header>Site</header><article><header><h1>Head<wbr>line</h1></header><p>one<img src=x>word<br>two</p></article>"
+    (row,) = extract_main_text(spark.createDataFrame([(1, "http://a.org", html)], PAGE_SCHEMA)).collect()
+    assert row["text"] == "Headline\noneword two"
+
+
+def test_no_pages_have_no_text(spark):
+    assert extract_main_text(spark.createDataFrame([], PAGE_SCHEMA)).collect() == []
+
+
 def test_longest_rule_decides(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/x/", "allow"), ("com", "/", "block"), ("com", "/", "allow")]
     urls = ["http://A.org/x/1?q", "http://c.a.org/x/y1", "http://b.a.org/x/2", "http://aa.org/x/", "http://org", "https://q.com/#f", None, "no url", "", "http://a.org/x/1?q", "http://z.net/"]
