@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+# Links are small, so one task takes many of them.
+LINKS_PER_TASK = 200_000
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Give every linked node the smallest node it can reach.
 
@@ -51,4 +57,4 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         state = row
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        edges = cut_lineage(_small_star(_large_star(edges)).coalesce(ceil(2 * row[0] / LINKS_PER_TASK)))
