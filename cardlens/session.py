@@ -59,6 +59,14 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, for jobs that can't do without one."""
+    folder = configured_checkpoint_dir(spark)
+    if folder is None:
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return folder
+
+
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Materialise ``df`` reliably so later stages do not recompute its lineage.
 
