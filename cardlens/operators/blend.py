@@ -107,10 +107,12 @@ def pairwise_moments(matrix: DataFrame, columns: Sequence[str], complete_rows: b
             sx += x0.T @ m
             sxx += (x0 * x0).T @ m
             sxy += x0.T @ x0
-            for b in range(k):
-                shared = x[~np.isnan(x[:, b])]
-                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(shared, axis=0, initial=np.inf))
-                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(shared, axis=0, initial=-np.inf))
+            # Columns that are present in the same rows share their ranges.
+            present, same = np.unique(~np.isnan(x), axis=1, return_inverse=True)
+            for i, rows in enumerate(present.T):
+                shared, b = x[rows], np.flatnonzero(same == i)
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(shared, axis=0, initial=np.inf)[:, None])
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(shared, axis=0, initial=-np.inf)[:, None])
         a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame(
             {

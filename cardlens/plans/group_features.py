@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from cardlens.functions.scalars import cents, month_index
 from cardlens.operators.encoders import first_seen_encode
 from cardlens.operators.groups import group_stats, share_within, standardize
+from cardlens.operators.running import count_earlier_higher, sums_before
 from cardlens.plans.common import KEY_SOURCE_COLUMNS, both_periods_sql, crossed_key_sql, with_crossed_keys
-from cardlens.sources.tables import KEY, SPLIT, transactions
+from cardlens.session import cut_lineage
+from cardlens.sources.tables import AMOUNT, KEY, SPLIT, TIME, transactions
 
 FILL = -1.0
 
@@ -261,3 +263,43 @@ FROM coded GROUP BY uid
 
 
 UID_ENTITY_STATS_SQL = _entity_sql()
+
+
+# ----------------------------------------------------------------- holder history
+def holder_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each transaction's inferred card holder had done before it.
+
+    ``n_before`` earlier transactions of either period, ``seconds_since`` the last of
+    them, their mean amount, and this amount's rank among them (1 plus those that were
+    higher).  Transactions of the same second don't count as earlier.  Without earlier
+    ones the rank is 1 and time and mean are NULL.  Later transactions change nothing.
+    """
+    rows = with_crossed_keys(transactions(spark, base_dir, [*KEY_SOURCE_COLUMNS, AMOUNT]))
+    rows = cut_lineage(rows.select(KEY, SPLIT, "uid", TIME, AMOUNT))
+    seconds = rows.groupBy("uid", TIME).agg(
+        F.count("*").alias("n"), F.count(AMOUNT).alias("n_amounts"), F.sum(AMOUNT).alias("amount"), F.lit(1).cast("bigint").alias("one")
+    )
+    sums = {"n_before": "n", "amounts_before": "n_amounts", "amount_before": "amount", "moment": "one"}
+    history = sums_before(seconds, ["uid"], [TIME], sums, {"last": TIME}).select("uid", TIME, *sums, "last")
+    known = cut_lineage(rows.join(history, ["uid", TIME]))
+    higher = count_earlier_higher(known, KEY, "uid", "moment", AMOUNT, "higher")
+    return known.join(higher, KEY, "left").select(
+        KEY,
+        SPLIT,
+        "uid",
+        "n_before",
+        (F.col(TIME) - F.col("last")).alias("seconds_since"),
+        F.try_divide("amount_before", "amounts_before").alias("amount_mean_before"),
+        (1 + F.coalesce("higher", F.lit(0))).cast("bigint").alias("amount_rank"),
+    )
+
+
+HOLDER_HISTORY_SQL = f"""
+WITH tx AS ({both_periods_sql("card1, addr1, P_emaildomain, TransactionDT, D1, TransactionAmt")}),
+t AS (SELECT *, {crossed_key_sql()} FROM tx)
+SELECT a.TransactionID, a.split, a.uid, count(b.TransactionID) AS n_before,
+       a.TransactionDT - max(b.TransactionDT) AS seconds_since, avg(b.TransactionAmt) AS amount_mean_before,
+       1 + count(*) FILTER (b.TransactionAmt > a.TransactionAmt) AS amount_rank
+FROM t a LEFT JOIN t b ON a.uid = b.uid AND b.TransactionDT < a.TransactionDT
+GROUP BY a.TransactionID, a.split, a.uid, a.TransactionDT, a.TransactionAmt
+"""
