@@ -8,7 +8,7 @@ adaptive skew-join splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.scalars import cents, month_index
@@ -211,18 +211,30 @@ def uid_entity_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.groupBy("uid").agg(*[e.alias(n) for n, e in aggs.items()]).select(*UID_ENTITY_COLUMNS)
 
 
+# Binary logarithm of a full sketch's registers.
+SKETCH_SIZE = 12
+
+
+def sketchable(rows: DataFrame, column: str) -> Column:
+    """The column as a type that sketches take; equal numbers stay equal."""
+    if rows.schema[column].dataType.simpleString() not in ("double", "float"):
+        return F.col(column)
+    # Zero has two signs.
+    return F.when(F.col(column) == 0, F.lit("0")).otherwise(F.col(column).cast("string"))
+
+
 def approx_uid_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holder row count and the twelve distinct counts from bounded-memory sketches.
 
-    ``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per holder
-    and column (relative standard deviation 2%), so a holder with a third of
-    all rows costs no more memory than a small one.  Counts are capped at the
+    A HyperLogLog sketch per holder and column (relative standard deviation 2%) grows
+    with the values it has seen up to a fixed size, so a holder with a third of all rows
+    takes little memory and the many small ones take next to none.  Counts are capped at the
     holder's row count, and an all-NULL column gives exactly 0.
     """
     rows = _entity_rows(spark, base_dir)
     aggs = {"uid_FE": F.count(F.lit(1))}
     for v in UID_DISTINCT_VALUES:
-        aggs[f"uid_{v}_ct"] = F.approx_count_distinct(F.col(v), 0.02)
+        aggs[f"uid_{v}_ct"] = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(rows, v), F.lit(SKETCH_SIZE))), F.lit(0))
     stats = rows.groupBy("uid").agg(*[e.alias(n) for n, e in aggs.items()])
     capped = [F.least(F.col(f"uid_{v}_ct"), F.col("uid_FE")).alias(f"uid_{v}_ct") for v in UID_DISTINCT_VALUES]
     return stats.select("uid", "uid_FE", *capped)
