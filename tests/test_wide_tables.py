@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from cardlens.plans import group_features
+from cardlens.operators import encoders, profile
+from cardlens.plans import group_features, selection
 from cardlens.session import store_columns
-from cardlens.sources import tables
+from cardlens.sources import tables, warehouse
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().toString()
 
 
 def test_parts_follow_the_room_of_rows(spark, monkeypatch):
@@ -28,3 +37,12 @@ def test_stored_columns_keep_rows_types_and_roles(spark):
     assert stored.dtypes == rows.dtypes and stored.schema["n"].metadata == {"feature": True}
     assert sorted(stored.collect()) == sorted(rows.collect())
     assert "Scan parquet" in stored._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("most", [0, 50_000])
+def test_codes_are_looked_up_without_a_row_per_cell(spark, monkeypatch, most):
+    monkeypatch.setattr(encoders, "BROADCAST_VALUES", most)
+    rows = spark.createDataFrame([(1, 3, "b", 2.0), (0, 9, "a", None), (0, 2, None, 2.0), (1, 4, "a", -1.5)], "split int, id long, t string, n double")
+    coded = encoders.with_first_seen_codes(rows, ["t", "n"], ["split", "id"], {"n": "n_code"})
+    assert {r["id"]: (r["t"], r["n"], r["n_code"]) for r in coded.collect()} == {3: (1, 2.0, 0), 9: (0, None, None), 2: (None, 2.0, 0), 4: (0, -1.5, 1)}
+    assert "pivot" not in _plan(coded) and ("strategy=broadcast" in _plan(coded)) == (most > 0)
