@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.scalars import cents, month_index
-from cardlens.operators.encoders import first_seen_encode
-from cardlens.operators.groups import group_stats, share_within, standardize
+from cardlens.operators.encoders import with_first_seen_codes
+from cardlens.operators.groups import aggregate, group_stats, share_within, standardize
 from cardlens.operators.running import count_earlier_higher, sums_before
 from cardlens.plans.common import KEY_SOURCE_COLUMNS, both_periods_sql, crossed_key_sql, with_crossed_keys
 from cardlens.session import cut_lineage
@@ -188,27 +188,25 @@ def _entity_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     tx_cols = list(dict.fromkeys([*KEY_SOURCE_COLUMNS, *UID_MEAN_VALUES, *distinct_sources]))
     rows = with_crossed_keys(transactions(spark, base_dir, tx_cols, ["id_02"]))
     rows = rows.withColumns({"DT_M": month_index("TransactionDT"), "cents": cents("TransactionAmt")})
-    return first_seen_encode(rows, M_COLUMNS, order_by=[SPLIT, KEY], key=KEY)
+    return with_first_seen_codes(rows, M_COLUMNS, order_by=[SPLIT, KEY])
 
 
-def entity_aggregates(exact: bool = True, rsd: float = 0.02) -> dict:
-    """Aggregates of the holder profile: count, filled means and spreads, distinct counts."""
+def entity_aggregates() -> dict:
+    """Aggregates of the holder profile but its distinct counts: count, filled means and spreads."""
     filled = {v: F.coalesce(F.col(v).cast("double"), F.lit(FILL)) for v in UID_MEAN_VALUES}
     aggs = {"uid_FE": F.count(F.lit(1))}
     for v in UID_MEAN_VALUES:
         aggs[f"{v}_uid_mean"] = F.avg(filled[v])
     for v in UID_STD_VALUES:
         aggs[f"{v}_uid_std"] = F.coalesce(F.stddev_samp(filled[v]), F.lit(FILL))
-    for v in UID_DISTINCT_VALUES:
-        aggs[f"uid_{v}_ct"] = F.count_distinct(F.col(v)) if exact else F.approx_count_distinct(F.col(v), rsd)
     return aggs
 
 
 def uid_entity_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per inferred card holder: row count, 27 means, 6 spreads and 12 distinct counts."""
     rows = _entity_rows(spark, base_dir)
-    aggs = entity_aggregates(exact=True)
-    return rows.groupBy("uid").agg(*[e.alias(n) for n, e in aggs.items()]).select(*UID_ENTITY_COLUMNS)
+    distinct = {f"uid_{v}_ct": v for v in UID_DISTINCT_VALUES}
+    return aggregate(rows, ["uid"], entity_aggregates(), distinct).select(*UID_ENTITY_COLUMNS)
 
 
 # Binary logarithm of a full sketch's registers.

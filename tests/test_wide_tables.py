@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.operators import encoders, profile
+from cardlens.operators.groups import aggregate, group_stats
 from cardlens.plans import group_features, selection
 from cardlens.session import store_columns
 from cardlens.sources import tables, warehouse
@@ -46,3 +47,11 @@ def test_codes_are_looked_up_without_a_row_per_cell(spark, monkeypatch, most):
     coded = encoders.with_first_seen_codes(rows, ["t", "n"], ["split", "id"], {"n": "n_code"})
     assert {r["id"]: (r["t"], r["n"], r["n_code"]) for r in coded.collect()} == {3: (1, 2.0, 0), 9: (0, None, None), 2: (None, 2.0, 0), 4: (0, -1.5, 1)}
     assert "pivot" not in _plan(coded) and ("strategy=broadcast" in _plan(coded)) == (most > 0)
+
+
+def test_listings_of_distinct_values_carry_no_other_aggregates(spark):
+    rows = spark.createDataFrame([("a", 1.0, "x", 1), ("a", 3.0, "y", 1), ("b", 5.0, None, 2)], "k string, amount double, t string, n int")
+    found = aggregate(rows, ["k"], {"mean": F.avg("amount")}, {"texts": "t", "numbers": "n"})
+    assert {tuple(r) for r in found.collect()} == {("a", 2.0, 2, 1), ("b", 5.0, 0, 1)}
+    listings = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert listings and not any("amount" in line for line in listings)
