@@ -55,3 +55,9 @@ def test_listings_of_distinct_values_carry_no_other_aggregates(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 2.0, 2, 1), ("b", 5.0, 0, 1)}
     listings = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
     assert listings and not any("amount" in line for line in listings)
+
+
+def test_distinct_counts_are_given_back_to_rows(spark):
+    rows = spark.createDataFrame([(1, "a", 7), (2, "a", 8), (3, None, 9)], "id int, k string, v int")
+    found = group_stats(rows, "k", {"n": F.count("*")}, distinct={"kinds": "v"})
+    assert {(r["id"], r["n"], r["kinds"]) for r in found.collect()} == {(1, 2, 2), (2, 2, 2), (3, None, None)}
