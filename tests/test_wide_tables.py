@@ -61,3 +61,16 @@ def test_distinct_counts_are_given_back_to_rows(spark):
     rows = spark.createDataFrame([(1, "a", 7), (2, "a", 8), (3, None, 9)], "id int, k string, v int")
     found = group_stats(rows, "k", {"n": F.count("*")}, distinct={"kinds": "v"})
     assert {(r["id"], r["n"], r["kinds"]) for r in found.collect()} == {(1, 2, 2), (2, 2, 2), (3, None, None)}
+
+
+def test_large_tables_are_stored_in_parts_that_fit_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 1_600)
+    rows = spark.range(2_000).select(F.col("id").alias("TransactionID"), (F.col("id") * 7 % 2_003).alias("TransactionDT"))
+    name = f"parts_{uuid4().hex}"
+    stats = warehouse.load_table(rows.union(rows), name, ["TransactionID"], "TransactionDT", batches=2)
+    stored = spark.table(name + warehouse.LOADING)
+    assert stats["rows_loaded"] == stored.count() == 2_000
+    assert len(stored.inputFiles()) > 16
+    for file in stored.inputFiles():
+        times = pq.read_table(file.removeprefix("file://"))["TransactionDT"].to_pylist()
+        assert times == sorted(times)
