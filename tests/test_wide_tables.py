@@ -74,3 +74,20 @@ def test_large_tables_are_stored_in_parts_that_fit_in_memory(spark, monkeypatch)
     for file in stored.inputFiles():
         times = pq.read_table(file.removeprefix("file://"))["TransactionDT"].to_pylist()
         assert times == sorted(times)
+
+
+def test_values_are_counted_batch_by_batch(spark):
+    large = 2**53
+    data = [(1, large, 0.5, "x"), (1, large + 1, 0.5, None), (None, large, None, "x"), (1, large, 0.5, "x")]
+    counts = profile.value_counts_long(spark.createDataFrame(data, "g int, i long, d double, t string"), ["i", "d", "t"], keep=["g"])
+    assert {tuple(r) for r in counts.collect()} == {
+        (1, "i", None, float(large), large, 2),
+        (1, "i", None, float(large), large + 1, 1),
+        (None, "i", None, float(large), large, 1),
+        (1, "d", None, 0.5, None, 3),
+        (None, "d", None, None, None, 1),
+        (1, "t", "x", None, None, 2),
+        (1, "t", None, None, None, 1),
+        (None, "t", "x", None, None, 1),
+    }
+    assert "MapInArrow" in _plan(counts)
