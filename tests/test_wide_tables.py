@@ -91,3 +91,10 @@ def test_values_are_counted_batch_by_batch(spark):
         (None, "t", "x", None, None, 1),
     }
     assert "MapInArrow" in _plan(counts)
+
+
+def test_most_frequent_values_come_from_counted_batches(spark):
+    rows = spark.createDataFrame([(2.0, "b"), (2.0, "a"), (1.0, None), (None, "a")], "n double, t string")
+    top = profile.top_values(rows, n=1)
+    assert {tuple(r) for r in top.collect()} == {("n", 1, None, 2.0, 2), ("t", 1, "a", None, 2)}
+    assert "MapInArrow" in _plan(top)
