@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.scalars import month_index
@@ -36,11 +36,13 @@ def feature_auc_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def auc_by_group(rows: DataFrame, columns: Sequence[str], label: str, group: str) -> DataFrame:
     """``group, column_name, n_ones, n_zeros, auc`` of every numeric column in every group."""
-    cells = P.long_values(rows, columns, keep=[group, label])
+    cells = P.value_counts_long(rows, columns, keep=[group, label])
     filled = F.col("value_num").isNotNull()
-    values = cells.groupBy(group, "column_name", "value_num", "value_int").agg(
-        F.count_if(filled & (F.col(label) == 1)).alias("ones"), F.count_if(filled & (F.col(label) == 0)).alias("zeros")
-    )
+
+    def rows_of(value: int) -> Column:
+        return F.sum(F.when(filled & (F.col(label) == value), F.col("n_rows")).otherwise(0))
+
+    values = cells.groupBy(group, "column_name", "value_num", "value_int").agg(rows_of(1).alias("ones"), rows_of(0).alias("zeros"))
     ordered = sums_before(values, [group, "column_name"], ["value_num", "value_int"], {"lower_zeros": "zeros"})
     won = F.col("ones") * (F.col("lower_zeros") + F.col("zeros") / 2)
     totals = ordered.groupBy(group, "column_name").agg(

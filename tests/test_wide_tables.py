@@ -98,3 +98,9 @@ def test_most_frequent_values_come_from_counted_batches(spark):
     top = profile.top_values(rows, n=1)
     assert {tuple(r) for r in top.collect()} == {("n", 1, None, 2.0, 2), ("t", 1, "a", None, 2)}
     assert "MapInArrow" in _plan(top)
+
+
+def test_power_by_month_comes_from_counted_batches(spark):
+    data = [(1, 1, 3.0), (1, 0, 3.0), (1, 0, 1.0), (1, 1, None), (2, 1, 5.0), (2, None, 4.0)]
+    found = selection.auc_by_group(spark.createDataFrame(data, "month int, label int, v double"), ["v"], "label", "month")
+    assert {tuple(r) for r in found.collect()} == {(1, "v", 1, 2, 0.75), (2, "v", 1, 0, None)}
