@@ -15,7 +15,7 @@ from cardlens.sources.tables import (
     TRAIN_IDENTITY,
     TRAIN_TRANSACTION,
     distinct_by_key,
-    merged_labelled,
+    labelled_by_columns,
     read_table,
 )
 
@@ -86,12 +86,12 @@ def type_narrowing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type, distinct values, filled and missing counts of every column of the merged labelled table."""
-    return P.profile(merged_labelled(spark, base_dir))
+    return P.profile(labelled_by_columns(spark, base_dir))
 
 
 def top_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most frequent values of every column of the merged labelled table."""
-    return P.top_values(merged_labelled(spark, base_dir), n=5)
+    return P.top_values(labelled_by_columns(spark, base_dir), n=5)
 
 
 def amount_histogram(spark: SparkSession, base_dir: str) -> DataFrame:

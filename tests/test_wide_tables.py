@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import encoders, profile
 from cardlens.operators.groups import aggregate, group_stats
-from cardlens.plans import group_features, selection
+from cardlens.plans import group_features, quality, selection
 from cardlens.session import store_columns
 from cardlens.sources import tables, warehouse
 
@@ -100,6 +100,22 @@ def test_most_frequent_values_come_from_counted_batches(spark):
     assert "MapInArrow" in _plan(top)
 
 
+def test_columns_are_profiled_without_moving_whole_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COLUMNS_AT_ONCE", 2)
+    rows = [(1, 5.0, "a", 7), (1, 5.0, "a", 7), (2, None, "b", 7), (None, 5.0, "b", 8), (None, 5.0, "b", 8), (None, 6.0, None, 8)]
+    facts = [(1, "x"), (1, "x"), (2, None), (9, "y")]
+    spark.createDataFrame(rows, "TransactionID long, V1 double, t string, n long").write.parquet(f"{tmp_path}/train_transaction.parquet")
+    spark.createDataFrame(facts, "TransactionID long, id_30 string").write.parquet(f"{tmp_path}/train_identity.parquet")
+    frames = tables.labelled_by_columns(spark, str(tmp_path))
+    assert [f.columns for f in frames] == [["TransactionID", "V1"], ["t", "n"], ["id_30"]]
+    assert not any("Exchange hashpartitioning" in _plan(f) for f in frames[:2])
+    merged = tables.merged_labelled(spark, str(tmp_path))
+    for work, query in ((profile.top_values, quality.top_values), (profile.profile, quality.column_profile)):
+        found = query(spark, str(tmp_path))
+        assert sorted(map(str, found.collect())) == sorted(map(str, work(merged).collect()))
+        assert not any("Exchange" in line and "V1#" in line for line in _plan(found).splitlines())
+
+
 def test_power_by_month_comes_from_counted_batches(spark):
     data = [(1, 1, 3.0), (1, 0, 3.0), (1, 0, 1.0), (1, 1, None), (2, 1, 5.0), (2, None, 4.0)]
     found = selection.auc_by_group(spark.createDataFrame(data, "month int, label int, v double"), ["v"], "label", "month")
